@@ -7,6 +7,8 @@ choice. Parameters of parameterised jobs have stated defaults and can be overrid
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from ledgerlake.functions import codes
 from ledgerlake.operators import (bonds, convertibles, curated, macro, names, papers, prices,
                                   reports, series, statements)
 from ledgerlake.plans import requests as rq
-from ledgerlake.session import use_utc
-from ledgerlake.sources.tables import read_table
+from ledgerlake.session import checkpoint_root, use_utc
+from ledgerlake.sources import csv_files
+from ledgerlake.sources.tables import read_stream, read_table
+from ledgerlake.streaming import bar_upsert
+from ledgerlake.streaming import jobs as stream_jobs
 
 MINUTE_RANGE = ("2026-06-08", "2026-06-12")
 PERFORMANCE_RANGE = ("2025-01-01", "2025-12-31")
@@ -340,3 +345,80 @@ def daily_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def top_requested_symbols(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_requested_symbols(_read(spark, root, "requests"))
+
+
+# Streams, incremental merges and files ----------------------------------------------------
+# These jobs keep state or write tables; each run uses a fresh folder below the session's
+# checkpoint folder and returns the resulting table.
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def bar_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    run = _run_folder(spark, "bar_stream_upsert")
+    stream = read_stream(spark, root, "daily_bars")
+    stream_jobs.run(stream_jobs.bar_updates(stream), f"{run}/table", f"{run}/state")
+    return stream_jobs.bar_table(spark, f"{run}/table")
+
+
+def statement_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    run = _run_folder(spark, "statement_stream_upsert")
+    stream = read_stream(spark, root, "fin_statements")
+    stream_jobs.run(stream_jobs.statement_updates(stream), f"{run}/table", f"{run}/state")
+    return stream_jobs.statement_table(spark, f"{run}/table")
+
+
+def minute_to_daily_stream(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    run = _run_folder(spark, "minute_to_daily_stream")
+    stream = read_stream(spark, root, "cb_minute_bars")
+    stream_jobs.run(stream_jobs.minute_updates(stream), f"{run}/table", f"{run}/state")
+    return stream_jobs.daily_from_minutes(stream_jobs.minute_table(spark, f"{run}/table"))
+
+
+def request_stream_counts(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    run = _run_folder(spark, "request_stream_counts")
+    stream = read_stream(spark, root, "requests")
+    stream_jobs.run(stream_jobs.request_updates(stream), f"{run}/table", f"{run}/state")
+    return stream_jobs.request_counts(spark, f"{run}/table")
+
+
+# Landing-time boundaries that cut the bar history into merge batches; None takes the rest.
+UPSERT_BOUNDARIES: list[str | None] = ["2012-01-01T00:00:00", "2019-01-01T00:00:00", None]
+
+
+def daily_bar_upsert(spark: SparkSession, root: str,
+                     boundaries: list[str | None] | None = None,
+                     table: str | None = None) -> DataFrame:
+    """Merge daily_bars batch after batch into a versioned curated table and return it.
+
+    With ``table`` given, merging resumes after that table's last committed boundary.
+    """
+    bars = _read(spark, root, "daily_bars")
+    target = table or _run_folder(spark, "daily_bar_upsert")
+    bar_upsert.upsert_batches(spark, bars, target, boundaries or UPSERT_BOUNDARIES)
+    return bar_upsert.current_table(spark, target)
+
+
+def write_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Export stock histories as CSV, one folder per request, and read them back."""
+    target = output or _run_folder(spark, "write_csv")
+    rows = stock_history(spark, root)
+    csv_files.write_csv(rows, target, order=["trade_date"])
+    return csv_files.read_csv_text(spark, target, [c for c in prices.BAR_OUT if c != "request_id"])
+
+
+def read_price_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Read exported price files back as (label, date, close) series.
+
+    Without ``folder``, stock histories are exported first (one folder per request) and
+    the request id becomes the label.
+    """
+    if folder is None:
+        folder = _run_folder(spark, "read_price_csv")
+        csv_files.write_csv(stock_history(spark, root), folder, order=["trade_date"])
+    return csv_files.read_price_csv(spark, folder)
