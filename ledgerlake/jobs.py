@@ -134,13 +134,15 @@ def performance_summary(spark: SparkSession, root: str) -> DataFrame:
     return series.performance_summary(rebase_series(spark, root))
 
 
-def comparison_labels(spark: SparkSession, root: str) -> list[str]:
-    """Symbols named by valid compare_assets requests: a short list to chart together."""
+def comparison_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols named by valid compare_assets requests, as a ``label`` column."""
     r = rq.price_requests(_read(spark, root, "requests"), "compare_assets")
-    return sorted(x[0] for x in r.select("symbol").distinct().collect() if x[0] is not None)
+    return r.select(F.col("symbol").alias("label")).where(F.col("label").isNotNull()).distinct()
 
 
 def align_series(spark: SparkSession, root: str, labels: list[str] | None = None) -> DataFrame:
+    """Rebased primary close series of ``labels`` (default: every symbol a comparison
+    request names) side by side on the union of their dates."""
     chosen = labels if labels is not None else comparison_labels(spark, root)
     return series.align_series(rebase_series(spark, root), chosen)
 

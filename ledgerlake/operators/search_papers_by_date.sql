@@ -1,9 +1,9 @@
 WITH toks AS (
-  SELECT entry_id, unnest(list_concat(list_transform(regexp_extract_all(coalesce(title, ''), '[\p{L}\p{N}]+'), x -> lower(x)), list_transform(regexp_extract_all(coalesce(summary, ''), '[\p{L}\p{N}]+'), x -> lower(x)))) AS token FROM papers),
+  SELECT entry_id, unnest(list_concat(list_transform(regexp_extract_all(coalesce(title, ''), '[\p{L}\p{N}]+'), lambda x: lower(x)), list_transform(regexp_extract_all(coalesce(summary, ''), '[\p{L}\p{N}]+'), lambda x: lower(x)))) AS token FROM papers),
 idx AS (SELECT entry_id, token, count(*) AS tf FROM toks GROUP BY ALL),
 sreq AS (
   SELECT request_id, sort_by, coalesce(max_results, 10) AS k,
-         list_distinct(list_transform(regexp_extract_all(coalesce(query, ''), '[\p{L}\p{N}]+'), x -> lower(x))) AS qtoks
+         list_distinct(list_transform(regexp_extract_all(coalesce(query, ''), '[\p{L}\p{N}]+'), lambda x: lower(x))) AS qtoks
   FROM requests WHERE tool = 'paper_search'),
 matched AS (
   SELECT DISTINCT r.request_id, r.k, r.sort_by, i.entry_id

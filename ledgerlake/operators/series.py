@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import round_half_even_2
 from ledgerlake.operators import prices
+from ledgerlake.plans.grid import pairs_by_key
 from ledgerlake.plans.ranking import global_row_number
 
 BASE = 100.0
@@ -58,17 +59,25 @@ def performance_summary(rebased: DataFrame) -> DataFrame:
         round_half_even_2(F.col("last") - F.lit(BASE)).alias("return_pct"))
 
 
-def align_series(rebased: DataFrame, labels: list[str]) -> DataFrame:
+def align_series(rebased: DataFrame, labels: list[str] | DataFrame) -> DataFrame:
     """Long form of the listed labels side by side on the union of their dates.
 
-    Every date any listed label has is crossed with the listed labels (a fixed, caller
-    given list) by exploding a literal array; values are left-joined, never filled.
+    Every date any listed label has is crossed with every listed label; values are
+    left-joined, never filled. ``labels`` is a list (exploded from a literal array) or a
+    DataFrame with a ``label`` column, whose distinct labels are paired with the dates in
+    a sliced join so that no single task builds the whole grid.
     """
-    chosen = rebased.where(F.col("label").isin(*labels))
-    if not labels:
-        return chosen.select("date", "label", "value")
-    dates = chosen.select("date").distinct()
-    grid = dates.select("date", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
+    if isinstance(labels, DataFrame):
+        wanted = labels.select("label").where(F.col("label").isNotNull()).distinct()
+        chosen = rebased.join(wanted, on="label", how="left_semi")
+        dates = chosen.select("date").distinct().withColumn("_all", F.lit(True))
+        grid = pairs_by_key(wanted.withColumn("_all", F.lit(True)), dates, ["_all"]).drop("_all")
+    else:
+        chosen = rebased.where(F.col("label").isin(*labels))
+        if not labels:
+            return chosen.select("date", "label", "value")
+        dates = chosen.select("date").distinct()
+        grid = dates.select("date", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
     return (grid.join(chosen, on=["date", "label"], how="left")
             .select("date", "label", "value"))
 
@@ -96,15 +105,15 @@ def batch_of(label):
 def compare_assets_aligned(requests: DataFrame, current: DataFrame) -> DataFrame:
     """Rebased values of every batch's labels on the union of the batch's dates.
 
-    A batch's label list is gathered once per batch (a comparison names a handful of
-    assets) and exploded against each date of that batch; values are left-joined.
+    The grid is the distinct labels of a batch paired with its distinct dates, an
+    equi-join on the batch whose large side (dates) is sliced so that one big batch is
+    spread over many tasks; values are then left-joined on (batch, date, label).
     """
     rebased = rebase_series(compare_series(requests, current)).withColumn(
         "batch", batch_of(F.col("label")))
-    labels = rebased.groupBy("batch").agg(F.collect_set("label").alias("labels"))
+    labels = rebased.select("batch", "label").distinct()
     dates = rebased.select("batch", "date").distinct()
-    grid = dates.join(labels, on="batch").select(
-        "batch", "date", F.explode("labels").alias("label"))
+    grid = pairs_by_key(labels, dates, ["batch"])
     return (grid.join(rebased, on=["batch", "date", "label"], how="left")
             .select("batch", "date", "label", "value"))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -19,8 +17,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Jobs that cut lineage or keep stream state write below this folder. On a cluster it
-    must be a shared file system path and is read from the session, never invented; only a
-    local session without one gets a scratch folder of its own.
+    must be a shared file system path and is read from the session, never invented.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -28,11 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster folder; its own scratch folder is shared
-        # by every task it runs.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-checkpoint-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running "

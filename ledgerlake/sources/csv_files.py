@@ -40,7 +40,9 @@ def write_csv(df: DataFrame, path: str, by: str = "request_id",
 def read_csv_text(spark: SparkSession, path: str, columns: list[str],
                   by: str = "request_id") -> DataFrame:
     """Read an export back with every value as text and the request id from its folder."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    # The folder column is declared too, so an export without any request folder (no
+    # rows) still reads back as an empty table with the same columns.
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, by]])
     df = (spark.read.schema(schema).option("header", "true").option("encoding", "UTF-8")
           .csv(path))
     return df.withColumn(by, F.col(by).cast("bigint")).select(by, *columns)
