@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import codes
-from ledgerlake.operators import (bonds, convertibles, curated, macro, names, papers, prices,
-                                  reports, series, statements)
+from ledgerlake.operators import (audit, bonds, convertibles, curated, macro, names, papers,
+                                  prices, reports, series, statements)
 from ledgerlake.plans import requests as rq
 from ledgerlake.session import checkpoint_root, use_utc
 from ledgerlake.sources import csv_files
@@ -349,6 +349,30 @@ def top_requested_symbols(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_requested_symbols(_read(spark, root, "requests"))
 
 
+def request_status(spark: SparkSession, root: str) -> DataFrame:
+    """Audit every logged request: ok, invalid or no_data, with its result's size."""
+    req = _read(spark, root, "requests")
+    current = _current(spark, root)
+    finance = issuer_finance(spark, root).where(F.col("status") == "ok")
+    results = {
+        "stock_history": prices.stock_history(req, current),
+        "compare_assets": prices.stock_history_rows(req, current, tool="compare_assets")
+        .select(*prices.BAR_OUT),
+        "asset_history": prices.asset_history(req, current),
+        "bond_issue": bond_issue_lookup(spark, root).where(F.col("status") == "ok"),
+        "bond_daily": prices.bond_daily(req, current),
+        "cb_overview": cb_overview(spark, root),
+        "cb_daily": prices.cb_daily(req, current),
+        "cb_minute": cb_minute(spark, root),
+        "issuer_finance": finance,
+        "indicator_series": indicator_series(spark, root),
+        "paper_search": search_papers_by_date(spark, root).unionByName(
+            search_papers_by_relevance(spark, root), allowMissingColumns=True),
+        "resolve_name": resolve_stock_codes(spark, root),
+    }
+    return audit.request_status(req, results, shared={"cb_terms": cb_terms(spark, root)})
+
+
 # Streams, incremental merges and files ----------------------------------------------------
 # These jobs keep state or write tables; each run uses a fresh folder below the session's
 # checkpoint folder and returns the resulting table.
