@@ -191,6 +191,17 @@ def cb_minute(requests: DataFrame, minutes: DataFrame, clip: bool = False) -> Da
 
 
 def filter_date_range(df: DataFrame, start: str, end: str, col: str = "bar_time") -> DataFrame:
-    """Rows whose ``col`` truncated to its calendar day lies in [start, end]."""
-    day = F.to_date(F.col(col))
-    return df.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    """Rows whose ``col`` truncated to its calendar day lies in [start, end].
+
+    A timestamp column is compared as the half-open range [start 00:00, end + 1 day 00:00)
+    of its own type, which is the same test and reaches the Parquet scan as a pushed
+    filter; a date or text column is truncated to its day.
+    """
+    kind = df.schema[col].dataType.typeName()
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    if kind in ("timestamp", "timestamp_ntz"):
+        cast = "timestamp_ntz" if kind == "timestamp_ntz" else "timestamp"
+        lo = first.cast(cast)
+        hi = F.date_add(last, 1).cast(cast)
+        return df.where((F.col(col) >= lo) & (F.col(col) < hi))
+    return df.where(F.to_date(F.col(col)).between(first, last))

@@ -19,6 +19,12 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "encoding": "UTF-8",
 }
+# Reading mirrors the writer: doubled quotes, white space kept. Empty fields (NULL and the
+# empty string are both written empty) read back as NULL.
+READ_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 # Headers that name a close column, compared case-insensitively for 'close'.
 CLOSE_NAMES = ["close", "收盘"]
 
@@ -43,8 +49,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str],
     # The folder column is declared too, so an export without any request folder (no
     # rows) still reads back as an empty table with the same columns.
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, by]])
-    df = (spark.read.schema(schema).option("header", "true").option("encoding", "UTF-8")
-          .csv(path))
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
     return df.withColumn(by, F.col(by).cast("bigint")).select(by, *columns)
 
 
@@ -109,7 +114,7 @@ def read_price_csv(spark: SparkSession, path: str, label_from: str = "folder") -
         cols = [c.strip('"') for c in line.split(",")]
         date_col, close_col = pick_columns(cols)
         schema = T.StructType([T.StructField(c.lstrip(BOM), T.StringType()) for c in cols])
-        df = spark.read.schema(schema).option("header", "true").csv(group)
+        df = spark.read.schema(schema).options(**READ_OPTIONS).csv(group)
         src = F.col("_metadata.file_path")
         label = (F.regexp_extract(src, r"/[^/=]+=([^/]*)/[^/]*\z", 1) if label_from == "folder"
                  else F.regexp_extract(src, r"([^/]*?)(\.[^./]*)?\z", 1))
