@@ -32,7 +32,13 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    return curated.current_bars(_read(spark, root, "daily_bars"))
+    """Every landed bar collapsed to the current bar of its symbol, feed and day."""
+    return curated.current_bars(_bars(spark, root))
+
+
+def _bars(spark: SparkSession, root: str) -> DataFrame:
+    """The landed daily bars; request-driven jobs collapse only what they need."""
+    return _read(spark, root, "daily_bars")
 
 
 # Curated tables -------------------------------------------------------------------------
@@ -83,11 +89,11 @@ def adjust_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_history(spark: SparkSession, root: str) -> DataFrame:
-    return prices.stock_history(_read(spark, root, "requests"), _current(spark, root))
+    return prices.stock_history(_read(spark, root, "requests"), _bars(spark, root))
 
 
 def asset_history(spark: SparkSession, root: str) -> DataFrame:
-    return prices.asset_history(_read(spark, root, "requests"), _current(spark, root))
+    return prices.asset_history(_read(spark, root, "requests"), _bars(spark, root))
 
 
 def resolve_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -103,11 +109,11 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def bond_daily(spark: SparkSession, root: str) -> DataFrame:
-    return prices.bond_daily(_read(spark, root, "requests"), _current(spark, root))
+    return prices.bond_daily(_read(spark, root, "requests"), _bars(spark, root))
 
 
 def cb_daily(spark: SparkSession, root: str) -> DataFrame:
-    return prices.cb_daily(_read(spark, root, "requests"), _current(spark, root))
+    return prices.cb_daily(_read(spark, root, "requests"), _bars(spark, root))
 
 
 def cb_minute(spark: SparkSession, root: str, clip: bool = False) -> DataFrame:
@@ -148,11 +154,11 @@ def align_series(spark: SparkSession, root: str, labels: list[str] | None = None
 
 
 def compare_assets(spark: SparkSession, root: str) -> DataFrame:
-    return series.compare_assets(_read(spark, root, "requests"), _current(spark, root))
+    return series.compare_assets(_read(spark, root, "requests"), _bars(spark, root))
 
 
 def compare_assets_aligned(spark: SparkSession, root: str) -> DataFrame:
-    return series.compare_assets_aligned(_read(spark, root, "requests"), _current(spark, root))
+    return series.compare_assets_aligned(_read(spark, root, "requests"), _bars(spark, root))
 
 
 def market_performance(spark: SparkSession, root: str, start: str = PERFORMANCE_RANGE[0],
@@ -244,7 +250,7 @@ def cb_underlying(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cb_vs_underlying(spark: SparkSession, root: str) -> DataFrame:
-    return convertibles.cb_vs_underlying(_read(spark, root, "requests"), _current(spark, root),
+    return convertibles.cb_vs_underlying(_read(spark, root, "requests"), _bars(spark, root),
                                          _read(spark, root, "cb_listing"))
 
 
@@ -291,7 +297,7 @@ def resolve_stock_codes(spark: SparkSession, root: str) -> DataFrame:
 def history_by_name(spark: SparkSession, root: str) -> DataFrame:
     return names.history_by_name(_read(spark, root, "requests"),
                                  _read(spark, root, "suggest_payloads"),
-                                 _read(spark, root, "security_names"), _current(spark, root))
+                                 _read(spark, root, "security_names"), _bars(spark, root))
 
 
 # Macro and papers -------------------------------------------------------------------------
@@ -352,7 +358,7 @@ def top_requested_symbols(spark: SparkSession, root: str) -> DataFrame:
 def request_status(spark: SparkSession, root: str) -> DataFrame:
     """Audit every logged request: ok, invalid or no_data, with its result's size."""
     req = _read(spark, root, "requests")
-    current = _current(spark, root)
+    current = _bars(spark, root)
     finance = issuer_finance(spark, root).where(F.col("status") == "ok")
     results = {
         "stock_history": prices.stock_history(req, current),

@@ -1,9 +1,11 @@
 """Price history jobs: adjustment, stock and asset histories, bond and CB bars.
 
-All histories read the current bars (one per symbol, feed and day) and meet requests in a
+Request-driven histories take the landed bars, cut them to the requested instruments,
+collapse them to current bars (one per symbol, feed and day) and meet the requests in a
 year-bucketed range join. Adjustment factors are carried forward with a window per
 symbol; a symbol has at most one current bar per trading day, so a window partition is
-bounded by the calendar no matter how often its bars were re-landed.
+bounded by the calendar no matter how often its bars were re-landed. Already collapsed
+bars may be passed instead of landings: collapsing them again changes no price.
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import codes
 from ledgerlake.functions.dates import parse_ymd
+from ledgerlake.operators import curated
 from ledgerlake.plans import requests as rq
+from ledgerlake.plans.broadcast import broadcast_if_small
 from ledgerlake.plans.range_join import join_in_range
 
 PRICES = ["open", "high", "low", "close"]
@@ -56,20 +60,31 @@ def adjust_prices(current: DataFrame) -> DataFrame:
         "symbol", "trade_date", "factor", "anchor", *qfq.keys(), *hfq.keys())
 
 
-def _requested_only(bars: DataFrame, req: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep bars of requested instruments only, before any window or join runs on them."""
-    return bars.join(req.select(*keys).distinct(), on=keys, how="left_semi")
+def requested_current(landed: DataFrame, req: DataFrame, keys: list[str]) -> DataFrame:
+    """Current bars of the requested instruments only.
+
+    Landings are cut to the requested ``keys`` before they are collapsed; the keys are
+    grouping keys of the collapse, so the cut removes whole groups and changes nothing
+    else. The distinct requested keys (bounded by the number of instruments) are counted
+    and broadcast when small, so the landed table is filtered where it lies instead of
+    being shuffled against the requests; the collapse then runs over the requested
+    instruments' landings alone.
+    """
+    wanted = req.select(*keys).dropna().distinct()
+    side, _ = broadcast_if_small(wanted)
+    return curated.current_bars(landed.join(side, on=keys, how="left_semi"))
 
 
-def adjusted_history(req: DataFrame, current: DataFrame) -> DataFrame:
+def adjusted_history(req: DataFrame, landed: DataFrame) -> DataFrame:
     """Primary bars of prepared requests, A-shares adjusted by each request's mode.
 
     ``req`` carries request_id, market, symbol, start, end and mode (plus any other
     columns, which are kept). Factors are computed only for requested symbols.
     """
-    bars = current.where(F.col("feed") == "primary").select(
+    primary = landed.where(F.col("feed") == "primary")
+    bars = requested_current(primary, req, ["symbol"]).select(
         "market", "symbol", "trade_date", *PRICES, "volume", "adj_factor")
-    bars = with_factors(_requested_only(bars, req, ["market", "symbol"]), ("market", "symbol"))
+    bars = with_factors(bars, ("market", "symbol"))
     j = join_in_range(req, bars, ["market", "symbol"], "trade_date")
     is_a = F.col("market") == "a"
     adj = {p: F.when(is_a, adjusted(F.col(p), F.col("mode"))).otherwise(F.col(p))
@@ -77,16 +92,16 @@ def adjusted_history(req: DataFrame, current: DataFrame) -> DataFrame:
     return j.withColumns(adj)
 
 
-def stock_history_rows(requests: DataFrame, current: DataFrame,
+def stock_history_rows(requests: DataFrame, landed: DataFrame,
                        tool: str = "stock_history") -> DataFrame:
     """Bars of every valid request of ``tool``; A-shares adjusted by the request's mode."""
     req = rq.price_requests(requests, tool).select(
         "request_id", "market", "symbol", "start", "end", "mode", "label")
-    return adjusted_history(req, current)
+    return adjusted_history(req, landed)
 
 
-def stock_history(requests: DataFrame, current: DataFrame) -> DataFrame:
-    return stock_history_rows(requests, current).select(*BAR_OUT)
+def stock_history(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    return stock_history_rows(requests, landed).select(*BAR_OUT)
 
 
 def resolve_periods(requests: DataFrame) -> DataFrame:
@@ -95,7 +110,7 @@ def resolve_periods(requests: DataFrame) -> DataFrame:
         "source")
 
 
-def asset_history(requests: DataFrame, current: DataFrame) -> DataFrame:
+def asset_history(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Raw bars of the chosen feed over an explicit range or a look-back period."""
     req = (rq.resolved_periods(requests).where(F.col("ticker").isNotNull())
            .withColumns({
@@ -103,8 +118,8 @@ def asset_history(requests: DataFrame, current: DataFrame) -> DataFrame:
                "feed": F.when(F.coalesce(F.col("use_alternate"), F.lit(False)),
                               F.lit("alternate")).otherwise(F.lit("primary")),
            }).select("request_id", "symbol", "feed", "start", "end"))
-    bars = current.select("symbol", "feed", "trade_date", *PRICES, "volume")
-    bars = _requested_only(bars, req, ["feed", "symbol"])
+    bars = requested_current(landed, req, ["feed", "symbol"]).select(
+        "symbol", "feed", "trade_date", *PRICES, "volume")
     j = join_in_range(req, bars, ["feed", "symbol"], "trade_date")
     return j.select("request_id", "symbol", "feed", "trade_date", *PRICES, "volume")
 
@@ -149,17 +164,17 @@ def _dated_symbol_requests(requests: DataFrame, tool: str, symbol: Column,
     return r.where(cond).select("request_id", F.col("clean").alias("symbol"), "start", "end")
 
 
-def primary_bars_in_range(req: DataFrame, current: DataFrame) -> DataFrame:
-    bars = current.where(F.col("feed") == "primary").select(
+def primary_bars_in_range(req: DataFrame, landed: DataFrame) -> DataFrame:
+    primary = landed.where(F.col("feed") == "primary")
+    bars = requested_current(primary, req, ["symbol"]).select(
         "symbol", "trade_date", *PRICES, "volume")
-    bars = _requested_only(bars, req, ["symbol"])
     return join_in_range(req, bars, ["symbol"], "trade_date").select(*BAR_OUT)
 
 
-def bond_daily(requests: DataFrame, current: DataFrame) -> DataFrame:
+def bond_daily(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Daily bars of exchange-traded bonds (sh/sz symbols) in each request's range."""
     req = _dated_symbol_requests(requests, "bond_daily", codes.bond_symbol(F.col("symbol")))
-    return primary_bars_in_range(req, current)
+    return primary_bars_in_range(req, landed)
 
 
 def cb_daily_requests(requests: DataFrame) -> DataFrame:
@@ -167,9 +182,9 @@ def cb_daily_requests(requests: DataFrame) -> DataFrame:
     return _dated_symbol_requests(requests, "cb_daily", codes.cb_symbol(F.col("symbol")), daily)
 
 
-def cb_daily(requests: DataFrame, current: DataFrame) -> DataFrame:
+def cb_daily(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Daily bars of convertible bonds in each request's range."""
-    return primary_bars_in_range(cb_daily_requests(requests), current)
+    return primary_bars_in_range(cb_daily_requests(requests), landed)
 
 
 def cb_minute(requests: DataFrame, minutes: DataFrame, clip: bool = False) -> DataFrame:

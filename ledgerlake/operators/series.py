@@ -82,19 +82,19 @@ def align_series(rebased: DataFrame, labels: list[str] | DataFrame) -> DataFrame
             .select("date", "label", "value"))
 
 
-def compare_series(requests: DataFrame, current: DataFrame) -> DataFrame:
+def compare_series(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Pooled close series of every compare_assets label, read as stock histories.
 
     Invalid requests and requests without bars contribute nothing; several requests of
     one label pool their rows, and a date with several rows keeps the least close.
     """
-    rows = prices.stock_history_rows(requests, current, tool="compare_assets")
+    rows = prices.stock_history_rows(requests, landed, tool="compare_assets")
     s = rows.select("label", F.col("trade_date").alias("date"), "close")
     return clean_close_series(s, order_col=None)
 
 
-def compare_assets(requests: DataFrame, current: DataFrame) -> DataFrame:
-    return performance_summary(rebase_series(compare_series(requests, current)))
+def compare_assets(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    return performance_summary(rebase_series(compare_series(requests, landed)))
 
 
 def batch_of(label):
@@ -102,14 +102,14 @@ def batch_of(label):
     return F.substring_index(label, ":", 1)
 
 
-def compare_assets_aligned(requests: DataFrame, current: DataFrame) -> DataFrame:
+def compare_assets_aligned(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Rebased values of every batch's labels on the union of the batch's dates.
 
     The grid is the distinct labels of a batch paired with its distinct dates, an
     equi-join on the batch whose large side (dates) is sliced so that one big batch is
     spread over many tasks; values are then left-joined on (batch, date, label).
     """
-    rebased = rebase_series(compare_series(requests, current)).withColumn(
+    rebased = rebase_series(compare_series(requests, landed)).withColumn(
         "batch", batch_of(F.col("label")))
     labels = rebased.select("batch", "label").distinct()
     dates = rebased.select("batch", "date").distinct()

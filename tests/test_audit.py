@@ -18,7 +18,7 @@ def test_status_matches_results(spark, data_dir, scale):
     assert len(rows) == jobs._read(spark, root, "requests").count()
     assert {r["status"] for r in rows} <= {"ok", "invalid", "no_data"}
     by_id = {r["request_id"]: r for r in rows}
-    hist = prices.stock_history(jobs._read(spark, root, "requests"), jobs._current(spark, root))
+    hist = prices.stock_history(jobs._read(spark, root, "requests"), jobs._bars(spark, root))
     counts = {r["request_id"]: r["count"] for r in hist.groupBy("request_id").count().collect()}
     for rid, r in by_id.items():
         if r["tool"] != "stock_history":

@@ -59,7 +59,7 @@ def test_compare_assets_aligned_is_full_grid(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     got = jobs.compare_assets_aligned(spark, root).collect()
     rebased = series.rebase_series(series.compare_series(
-        jobs._read(spark, root, "requests"), jobs._current(spark, root))).collect()
+        jobs._read(spark, root, "requests"), jobs._bars(spark, root))).collect()
     values = {(r["label"], r["date"]): r["value"] for r in rebased}
     batches = {}
     for r in rebased:
