@@ -41,45 +41,87 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "daily_bars")
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, below the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table written at ``path`` read back with the columns and types of ``like``."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table (replacing earlier output) and return the stored
+    table: the result is computed once, and later reads start from the written files."""
+    df.write.mode("overwrite").parquet(path)
+    return stored(df.sparkSession, path, df)
+
+
+def _answer(spark: SparkSession, name: str, rows: DataFrame, output: str | None,
+            order: list[str]) -> DataFrame:
+    """Store a request-answering result, export it as CSV one folder per request, and
+    return the stored rows. ``output`` receives ``rows/`` and ``csv/``."""
+    target = output or _run_folder(spark, name)
+    table = store(rows, f"{target}/rows")
+    csv_files.write_csv(table, f"{target}/csv", order=order)
+    return table
+
+
 # Curated tables -------------------------------------------------------------------------
 
+# Each ingest writes its curated table (to ``output``, or a fresh run folder) and returns
+# the table as stored.
+
 def daily_bar_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    bars = _current(spark, root)
-    if output:
-        curated.write_curated_bars(bars, output)
-    return bars.select(*curated.BAR_COLUMNS)
+    """Current bars, stored partitioned by market and trade year."""
+    bars = _current(spark, root).select(*curated.BAR_COLUMNS)
+    target = output or _run_folder(spark, "daily_bar_ingest")
+    curated.write_curated_bars(bars, target)
+    return stored(spark, target, bars)
 
 
 def minute_bar_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Collapsed minute bars, stored partitioned by trade day."""
     m = curated.minute_bars(_read(spark, root, "cb_minute_bars"))
-    if output:
-        curated.write_minute_bars(m, output)
-    return m
+    target = output or _run_folder(spark, "minute_bar_ingest")
+    curated.write_minute_bars(m, target)
+    return stored(spark, target, m)
 
 
 def statement_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Latest statement values, stored partitioned by report type."""
     s = curated.statements(_read(spark, root, "fin_statements"))
-    if output:
-        curated.write_statements(s, output)
-    return s
+    target = output or _run_folder(spark, "statement_ingest")
+    curated.write_statements(s, target)
+    return stored(spark, target, s)
 
 
 def bond_issue_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Distinct bond issue rows with their copy counts."""
     b = curated.bond_issues(_read(spark, root, "bond_issues"))
-    if output:
-        curated.write_bond_issues(b, output)
-    return b
+    target = output or _run_folder(spark, "bond_issue_ingest")
+    curated.write_bond_issues(b, target)
+    return stored(spark, target, b)
 
 
 def request_log_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The typed request log."""
     r = curated.typed_requests(_read(spark, root, "requests"))
-    if output:
-        curated.write_typed_requests(r, output)
-    return r
+    target = output or _run_folder(spark, "request_log_ingest")
+    curated.write_typed_requests(r, target)
+    return stored(spark, target, r)
+
 
+def bar_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Split landed bars into passing and quarantined tables; return the quarantined rows.
 
-def bar_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return curated.quarantined_bars(_read(spark, root, "daily_bars"))
+    Both tables are written under ``output`` (``passing/``, ``quarantine/``) and counted.
+    """
+    raw = _read(spark, root, "daily_bars")
+    target = output or _run_folder(spark, "bar_quarantine")
+    curated.split_and_write_bars(raw, f"{target}/passing", f"{target}/quarantine")
+    return stored(spark, f"{target}/quarantine", curated.quarantined_bars(raw))
 
 
 # Prices -----------------------------------------------------------------------------------
@@ -88,10 +130,15 @@ def adjust_prices(spark: SparkSession, root: str) -> DataFrame:
     return prices.adjust_prices(_current(spark, root))
 
 
-def stock_history(spark: SparkSession, root: str) -> DataFrame:
+def _stock_rows(spark: SparkSession, root: str) -> DataFrame:
     return prices.stock_history(_read(spark, root, "requests"), _bars(spark, root))
 
 
+def stock_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Bars of every stock_history request, stored and exported one CSV folder per request."""
+    return _answer(spark, "stock_history", _stock_rows(spark, root), output, ["trade_date"])
+
+
 def asset_history(spark: SparkSession, root: str) -> DataFrame:
     return prices.asset_history(_read(spark, root, "requests"), _bars(spark, root))
 
@@ -105,7 +152,7 @@ def quotes_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return prices.preview_rows(stock_history(spark, root), n)
+    return prices.preview_rows(_stock_rows(spark, root), n)
 
 
 def bond_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -153,8 +200,23 @@ def align_series(spark: SparkSession, root: str, labels: list[str] | None = None
     return series.align_series(rebase_series(spark, root), chosen)
 
 
-def compare_assets(spark: SparkSession, root: str) -> DataFrame:
-    return series.compare_assets(_read(spark, root, "requests"), _bars(spark, root))
+def compare_assets(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Rebased performance of every comparison label.
+
+    The requests' bars are stored once (``rows/``); the summary (``summary/``, exported as
+    ``csv/``) and the status of every comparison request (``status/``, skipped requests
+    included) are both computed from them. Returns the stored summary.
+    """
+    req = _read(spark, root, "requests")
+    target = output or _run_folder(spark, "compare_assets")
+    rows = store(prices.stock_history_rows(req, _bars(spark, root), tool="compare_assets"),
+                 f"{target}/rows")
+    summary = store(series.compare_from_rows(rows), f"{target}/summary")
+    csv_files.write_table_csv(summary, f"{target}/csv", order=["label"])
+    status = audit.request_status(rq.of_tool(req, "compare_assets"),
+                                  {"compare_assets": rows.select(*prices.BAR_OUT)})
+    store(status, f"{target}/status")
+    return summary
 
 
 def compare_assets_aligned(spark: SparkSession, root: str) -> DataFrame:
@@ -222,11 +284,16 @@ def latest_bond_by_issuer(spark: SparkSession, root: str) -> DataFrame:
                                        _read(spark, root, "bond_issues"))
 
 
-def bond_issue_lookup(spark: SparkSession, root: str) -> DataFrame:
+def _lookup_rows(spark: SparkSession, root: str) -> DataFrame:
     return bonds.bond_issue_lookup(_read(spark, root, "requests"),
                                    _read(spark, root, "bond_issues"))
 
 
+def bond_issue_lookup(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every bond_issue request answered with a status, stored and exported per request."""
+    return _answer(spark, "bond_issue_lookup", _lookup_rows(spark, root), output, ["bond_code"])
+
+
 # Convertible bonds and statements ----------------------------------------------------------
 
 def cb_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -262,11 +329,17 @@ def financial_statements(spark: SparkSession, root: str) -> DataFrame:
     return statements.financial_statements(_read(spark, root, "requests"), _statements(spark, root))
 
 
-def issuer_finance(spark: SparkSession, root: str) -> DataFrame:
+def _finance_rows(spark: SparkSession, root: str) -> DataFrame:
     return statements.issuer_finance(_read(spark, root, "requests"),
                                      _read(spark, root, "cb_listing"), _statements(spark, root))
 
 
+def issuer_finance(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Statements or a notice for every issuer_finance request, stored and exported."""
+    return _answer(spark, "issuer_finance", _finance_rows(spark, root), output,
+                   ["report_date", "item"])
+
+
 def finance_by_issuer(spark: SparkSession, root: str) -> DataFrame:
     return statements.finance_by_issuer(_read(spark, root, "requests"),
                                         _read(spark, root, "bond_issues"),
@@ -359,13 +432,13 @@ def request_status(spark: SparkSession, root: str) -> DataFrame:
     """Audit every logged request: ok, invalid or no_data, with its result's size."""
     req = _read(spark, root, "requests")
     current = _bars(spark, root)
-    finance = issuer_finance(spark, root).where(F.col("status") == "ok")
+    finance = _finance_rows(spark, root).where(F.col("status") == "ok")
     results = {
         "stock_history": prices.stock_history(req, current),
         "compare_assets": prices.stock_history_rows(req, current, tool="compare_assets")
         .select(*prices.BAR_OUT),
         "asset_history": prices.asset_history(req, current),
-        "bond_issue": bond_issue_lookup(spark, root).where(F.col("status") == "ok"),
+        "bond_issue": _lookup_rows(spark, root).where(F.col("status") == "ok"),
         "bond_daily": prices.bond_daily(req, current),
         "cb_overview": cb_overview(spark, root),
         "cb_daily": prices.cb_daily(req, current),
@@ -383,10 +456,6 @@ def request_status(spark: SparkSession, root: str) -> DataFrame:
 # These jobs keep state or write tables; each run uses a fresh folder below the session's
 # checkpoint folder and returns the resulting table.
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
 def bar_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     run = _run_folder(spark, "bar_stream_upsert")
@@ -439,8 +508,7 @@ def daily_bar_upsert(spark: SparkSession, root: str,
 def write_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Export stock histories as CSV, one folder per request, and read them back."""
     target = output or _run_folder(spark, "write_csv")
-    rows = stock_history(spark, root)
-    csv_files.write_csv(rows, target, order=["trade_date"])
+    csv_files.write_csv(_stock_rows(spark, root), target, order=["trade_date"])
     return csv_files.read_csv_text(spark, target, [c for c in prices.BAR_OUT if c != "request_id"])
 
 
@@ -452,5 +520,5 @@ def read_price_csv(spark: SparkSession, root: str, folder: str | None = None) ->
     """
     if folder is None:
         folder = _run_folder(spark, "read_price_csv")
-        csv_files.write_csv(stock_history(spark, root), folder, order=["trade_date"])
+        csv_files.write_csv(_stock_rows(spark, root), folder, order=["trade_date"])
     return csv_files.read_price_csv(spark, folder)

@@ -88,11 +88,21 @@ def compare_series(requests: DataFrame, landed: DataFrame) -> DataFrame:
     Invalid requests and requests without bars contribute nothing; several requests of
     one label pool their rows, and a date with several rows keeps the least close.
     """
-    rows = prices.stock_history_rows(requests, landed, tool="compare_assets")
+    return compare_rows_series(prices.stock_history_rows(requests, landed, tool="compare_assets"))
+
+
+def compare_rows_series(rows: DataFrame) -> DataFrame:
+    """Cleaned close series of comparison rows (label, trade_date, close): the least close
+    wins a date with several rows."""
     s = rows.select("label", F.col("trade_date").alias("date"), "close")
     return clean_close_series(s, order_col=None)
 
 
+def compare_from_rows(rows: DataFrame) -> DataFrame:
+    """The comparison summary from already fetched comparison rows."""
+    return performance_summary(rebase_series(compare_rows_series(rows)))
+
+
 def compare_assets(requests: DataFrame, landed: DataFrame) -> DataFrame:
     return performance_summary(rebase_series(compare_series(requests, landed)))
 

@@ -43,6 +43,15 @@ def write_csv(df: DataFrame, path: str, by: str = "request_id",
     out.write.mode("overwrite").partitionBy(by).options(**WRITE_OPTIONS).csv(path)
 
 
+def write_table_csv(df: DataFrame, path: str, order: list[str]) -> None:
+    """Write a whole table as CSV under ``path`` (no per-request folders), sorted by
+    ``order``; every part file starts with a BOM and a header. Replaces earlier output."""
+    cols = df.columns
+    out = df.repartitionByRange(*[F.col(k) for k in order]).sortWithinPartitions(*order)
+    out = out.select(F.col(cols[0]).alias(BOM + cols[0]), *cols[1:])
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str],
                   by: str = "request_id") -> DataFrame:
     """Read an export back with every value as text and the request id from its folder."""
