@@ -9,7 +9,7 @@ import pytest
 from ledgerlake import jobs
 
 # Jobs whose plans are checked; each runs over the sf0.01 tables.
-CHECKED = ["daily_bar_ingest", "stock_history", "asset_history", "adjust_prices",
+CHECKED = ["_current", "_stock_rows", "asset_history", "adjust_prices",
            "compare_assets", "compare_assets_aligned", "align_series", "cb_overview",
            "cb_screen", "history_by_name", "resolve_stock_codes", "finance_by_issuer",
            "search_papers_by_relevance", "search_papers_by_date", "indicator_wide",
@@ -42,5 +42,7 @@ def test_date_bounds_reach_the_scan(spark, data_dir):
 
 
 def test_history_reads_only_primary_bars(spark, data_dir):
-    plan = _executed_plan(jobs.stock_history(spark, f"{data_dir}/sf0.01"))
+    plan = _executed_plan(jobs._stock_rows(spark, f"{data_dir}/sf0.01"))
     assert "EqualTo(feed,primary)" in plan
+    # Landings are cut to the requested symbols before they are collapsed.
+    assert re.search(r"LeftSemi", plan)
