@@ -51,8 +51,14 @@ def current_bars(daily_bars: DataFrame, with_late: bool = False) -> DataFrame:
 
 
 def write_curated_bars(bars: DataFrame, path: str) -> None:
-    """Store current bars partitioned by market and trade year, replacing earlier output."""
-    (bars.withColumn("trade_year", F.year("trade_date"))
+    """Store current bars partitioned by market and trade year, replacing earlier output.
+
+    Rows are range-partitioned on (market, trade_year, symbol) first: each task writes a
+    contiguous slice into one or two folders, so a folder gets a few large files rather
+    than one small file per task, and a large market-year is still split across tasks.
+    """
+    b = bars.withColumn("trade_year", F.year("trade_date"))
+    (b.repartitionByRange("market", "trade_year", "symbol")
      .sortWithinPartitions("market", "trade_year", "symbol", "trade_date")
      .write.mode("overwrite").partitionBy("market", "trade_year").parquet(path))
 
@@ -68,8 +74,10 @@ def minute_bars(cb_minute_bars: DataFrame) -> DataFrame:
 
 
 def write_minute_bars(bars: DataFrame, path: str) -> None:
-    """Store minute bars partitioned by trade day (the wall-clock date of bar_time)."""
+    """Store minute bars partitioned by trade day (the wall-clock date of bar_time), range
+    partitioned on (day, symbol) so each task writes few day folders."""
     (bars.withColumn("trade_day", F.to_date("bar_time"))
+     .repartitionByRange("trade_day", "symbol")
      .sortWithinPartitions("trade_day", "symbol", "bar_time")
      .write.mode("overwrite").partitionBy("trade_day").parquet(path))
 

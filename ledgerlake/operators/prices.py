@@ -60,7 +60,8 @@ def adjust_prices(current: DataFrame) -> DataFrame:
         "symbol", "trade_date", "factor", "anchor", *qfq.keys(), *hfq.keys())
 
 
-def requested_current(landed: DataFrame, req: DataFrame, keys: list[str]) -> DataFrame:
+def requested_current(landed: DataFrame, req: DataFrame, keys: list[str],
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """Current bars of the requested instruments only.
 
     Landings are cut to the requested ``keys`` before they are collapsed; the keys are
@@ -68,21 +69,23 @@ def requested_current(landed: DataFrame, req: DataFrame, keys: list[str]) -> Dat
     else. The distinct requested keys (bounded by the number of instruments) are counted
     and broadcast when small, so the landed table is filtered where it lies instead of
     being shuffled against the requests; the collapse then runs over the requested
-    instruments' landings alone.
+    instruments' landings alone. ``bound_by`` may name a DataFrame with at least one row
+    per request row, to be counted instead of ``req`` (see ``broadcast_if_small``).
     """
     wanted = req.select(*keys).dropna().distinct()
-    side, _ = broadcast_if_small(wanted)
+    side, _ = broadcast_if_small(wanted, bound_by=bound_by)
     return curated.current_bars(landed.join(side, on=keys, how="left_semi"))
 
 
-def adjusted_history(req: DataFrame, landed: DataFrame) -> DataFrame:
+def adjusted_history(req: DataFrame, landed: DataFrame,
+                     bound_by: DataFrame | None = None) -> DataFrame:
     """Primary bars of prepared requests, A-shares adjusted by each request's mode.
 
     ``req`` carries request_id, market, symbol, start, end and mode (plus any other
     columns, which are kept). Factors are computed only for requested symbols.
     """
     primary = landed.where(F.col("feed") == "primary")
-    bars = requested_current(primary, req, ["symbol"]).select(
+    bars = requested_current(primary, req, ["symbol"], bound_by).select(
         "market", "symbol", "trade_date", *PRICES, "volume", "adj_factor")
     bars = with_factors(bars, ("market", "symbol"))
     j = join_in_range(req, bars, ["market", "symbol"], "trade_date")
@@ -166,7 +169,7 @@ def _dated_symbol_requests(requests: DataFrame, tool: str, symbol: Column,
 
 def primary_bars_in_range(req: DataFrame, landed: DataFrame) -> DataFrame:
     primary = landed.where(F.col("feed") == "primary")
-    bars = requested_current(primary, req, ["symbol"]).select(
+    bars = requested_current(primary, req, ["symbol"], bound_by).select(
         "symbol", "trade_date", *PRICES, "volume")
     return join_in_range(req, bars, ["symbol"], "trade_date").select(*BAR_OUT)
 

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``(side, broadcast)``: the side hinted for broadcast when it has at most ``max_rows``."""
-    n = df.count()
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
+                       bound_by: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """``(side, broadcast)``: the side hinted for broadcast when it has at most ``max_rows``.
+
+    ``bound_by``, when given, is a cheaper DataFrame that has at least as many rows as
+    ``df`` by construction (for example the requests ``df`` was derived from, one row
+    each); counting it proves the bound without running ``df``'s own plan twice.
+    """
+    n = (bound_by if bound_by is not None else df).count()
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
