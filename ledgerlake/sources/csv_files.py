@@ -8,10 +8,12 @@ columns, so one very large request is written by several tasks into its own fold
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.plans.broadcast import broadcast_if_small
+
 BOM = "﻿"
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "",
@@ -62,79 +64,74 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str],
     return df.withColumn(by, F.col(by).cast("bigint")).select(by, *columns)
 
 
-def _first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """Header line of each file (file metadata, read from the first line only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = {}
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hp), "UTF-8"))
-        try:
-            out[p] = reader.readLine() or ""
-        finally:
-            reader.close()
-    return out
-
-
-def list_csv_files(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, it = [], fs.listFiles(hp, True)
-    while it.hasNext():
-        p = it.next().getPath()
-        name = p.getName()
-        if name.endswith(".csv") and not name.startswith(("_", ".")):
-            found.append(p.toString())
-    return sorted(found)
-
-
-def pick_columns(header: list[str]) -> tuple[str, str]:
-    """The date column (first whose lower-cased name contains 'date') and the close column
-    (first named 'close' in any case or '收盘'; else a sole 'Close <ticker>' column)."""
-    names = [h.lstrip(BOM) for h in header]
-    date = next((h for h in names if "date" in h.lower()), None)
-    close = next((h for h in names if h.lower() == "close" or h == "收盘"), None)
-    if close is None:
-        flattened = [h for h in names if h.startswith("Close ")]
-        close = flattened[0] if len(flattened) == 1 else None
-    if date is None or close is None:
-        raise ValueError(f"price file lacks a {'date' if date is None else 'close'} column: "
-                         f"{names}")
-    return date, close
+def _names(line: Column, width: int) -> Column:
+    """The fields of a CSV line as an array of ``width`` strings (NULL past the end)."""
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    parsed = F.from_csv(line, schema, {"quote": '"', "escape": '"'})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+
+
+def _first_index(names: Column, test) -> Column:
+    """Zero-based position of the first name passing ``test``, else NULL."""
+    hits = F.filter(F.transform(names, lambda x, i: F.struct(x.alias("n"), i.alias("i"))),
+                    lambda s: F.coalesce(test(s["n"]), F.lit(False)))
+    return F.get(hits, 0)["i"]
+
+
+def header_columns(names: Column) -> tuple[Column, Column]:
+    """Positions of the date column (first whose lower-cased name contains 'date') and of
+    the close column (first named 'close' in any case or '收盘'; else a sole column
+    named 'Close <ticker>')."""
+    date_idx = _first_index(names, lambda n: F.lower(n).contains("date"))
+    exact = _first_index(names, lambda n: (F.lower(n) == "close") | n.isin(*CLOSE_NAMES[1:]))
+    flat = F.filter(names, lambda n: F.coalesce(n.startswith("Close "), F.lit(False)))
+    sole = F.when(F.size(flat) == 1, _first_index(names, lambda n: n.startswith("Close ")))
+    return date_idx, F.coalesce(exact, sole)
 
 
 def read_price_csv(spark: SparkSession, path: str, label_from: str = "folder") -> DataFrame:
     """Read exported price files with differing headers as (label, date, close).
 
-    Files are grouped by header layout and each group is read once, all values as text,
-    then typed. The label is the value of the file's ``key=value`` folder (or the file
-    name without extension when ``label_from='file'``). A file without a date or close
-    column raises ``ValueError``.
+    Every file under ``path`` is read once as lines. A file's header is its first line:
+    the least scan position among the lines of the split that starts at offset 0, found
+    by a grouped ``min_by`` that is combined map-side to one row per file. Headers give
+    each file the positions of its date and close columns, the other lines are parsed
+    with ``from_csv`` and pick those positions. The label is the value of the file's
+    ``key=value`` folder (or the file name without extension when ``label_from='file'``).
+    A file without a date or close column raises ``ValueError``. Values spanning lines
+    are not supported (price exports have none).
     """
-    files = list_csv_files(spark, path)
-    layouts: dict[str, list[str]] = {}
-    for f, line in _first_lines(spark, files).items():
-        layouts.setdefault(line, []).append(f)
-    parts = []
-    for line, group in layouts.items():
-        cols = [c.strip('"') for c in line.split(",")]
-        date_col, close_col = pick_columns(cols)
-        schema = T.StructType([T.StructField(c.lstrip(BOM), T.StringType()) for c in cols])
-        df = spark.read.schema(schema).options(**READ_OPTIONS).csv(group)
-        src = F.col("_metadata.file_path")
-        label = (F.regexp_extract(src, r"/[^/=]+=([^/]*)/[^/]*\z", 1) if label_from == "folder"
-                 else F.regexp_extract(src, r"([^/]*?)(\.[^./]*)?\z", 1))
-        parts.append(df.select(
-            F.url_decode(label).alias("label"),
-            F.coalesce(F.try_to_date(F.col(f"`{date_col}`"), "yyyy-M-d"),
-                       F.to_date(F.try_to_timestamp(F.col(f"`{date_col}`")))).alias("date"),
-            F.col(f"`{close_col}`").try_cast("double").alias("close")))
-    if not parts:
+    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+           .text(path)
+           .select(F.col("value"), F.col("_metadata.file_path").alias("file"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("pos")))
+    heads = (raw.where(F.col("block") == 0).groupBy("file")
+             .agg(F.min_by(F.struct("pos", "value"), "pos").alias("h"))
+             .select("file", F.col("h.pos").alias("head_pos"),
+                     F.regexp_replace(F.col("h.value"), "^" + BOM, "").alias("header")))
+    width_row = heads.agg(F.max(F.size(F.split("header", ",", -1)))).first()
+    width = int(width_row[0]) if width_row and width_row[0] else 0
+    if width == 0:
         return spark.createDataFrame([], "label string, date date, close double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = _names(F.col("header"), width)
+    date_idx, close_idx = header_columns(names)
+    files = heads.select("file", "head_pos", date_idx.alias("date_idx"),
+                         close_idx.alias("close_idx"), "header")
+    bad = files.where(F.col("date_idx").isNull() | F.col("close_idx").isNull()).select(
+        "file", "header", F.col("date_idx").isNull().alias("no_date")).first()
+    if bad is not None:
+        missing = "date" if bad["no_date"] else "close"
+        raise ValueError(f"price file lacks a {missing} column: {bad['file']} ({bad['header']})")
+    side, _ = broadcast_if_small(files.drop("header"))
+    body = raw.join(side, on="file").where(
+        ~((F.col("block") == 0) & (F.col("pos") == F.col("head_pos"))) & (F.col("value") != ""))
+    fields = _names(F.col("value"), width)
+    date_text = F.get(fields, F.col("date_idx"))
+    label = (F.regexp_extract("file", r"/[^/=]+=([^/]*)/[^/]*\z", 1) if label_from == "folder"
+             else F.regexp_extract("file", r"([^/]*?)(\.[^./]*)?\z", 1))
+    return body.select(
+        F.url_decode(label).alias("label"),
+        F.coalesce(F.try_to_date(date_text, "yyyy-M-d"),
+                   F.to_date(F.try_to_timestamp(date_text))).alias("date"),
+        F.get(fields, F.col("close_idx")).try_cast("double").alias("close"))

@@ -66,3 +66,20 @@ def test_read_price_csv_rejects_file_without_close(spark, scratch):
     _write(f"{root}/label=AAA/part-0.csv", "date,open\n2024-01-02,1\n")
     with pytest.raises(ValueError, match="close"):
         csv_files.read_price_csv(spark, root)
+
+
+def test_read_price_csv_with_files_split_across_tasks(spark, scratch):
+    root = os.path.join(scratch, "split")
+    lines = "".join(f"2024-01-{d:02d},{d}.5\n" for d in range(1, 29))
+    _write(f"{root}/label=AAA/part-0.csv", "Date,Close\n" + lines)
+    _write(f"{root}/label=BBB/part-0.csv", "close,trade_date\n7.0,2024-02-01\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        got = csv_files.read_price_csv(spark, root)
+        assert got.rdd.getNumPartitions() > 2
+        rows = sorted(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == sorted([("AAA", dt.date(2024, 1, d), d + 0.5) for d in range(1, 29)]
+                          + [("BBB", dt.date(2024, 2, 1), 7.0)])
