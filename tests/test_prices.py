@@ -119,3 +119,17 @@ def test_cb_minute_ignores_dates_unless_clipped(spark):
     m = curated.minute_bars(minutes)
     assert sorted(r["close"] for r in prices.cb_minute(req, m).collect()) == [1.0, 2.0]
     assert [r["close"] for r in prices.cb_minute(req, m, clip=True).collect()] == [2.0]
+
+
+def test_quotes_wide_table_pivots_one_request(spark, bars):
+    req = build.requests(spark, [
+        {"tool": "asset_history", "ticker": "aapl", "start_date": "2024-01-01",
+         "end_date": "2024-01-31"},
+        {"tool": "asset_history", "ticker": "aapl", "use_alternate": True,
+         "start_date": "2024-01-01", "end_date": "2024-01-31"},
+    ])
+    cells = prices.quotes_wide(prices.asset_history(req, bars))
+    wide = prices.quotes_wide_table(cells, 2)
+    assert wide.columns == ["trade_date", "Close AAPL", "High AAPL", "Low AAPL", "Open AAPL",
+                            "Volume AAPL"]
+    assert [r["Close AAPL"] for r in wide.collect()] == [190.5]

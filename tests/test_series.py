@@ -6,7 +6,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators import series
