@@ -1,7 +1,8 @@
 """ledgerlake: Spark jobs over landed market, bond, macro and paper tables.
 
 Every job reads whole landed tables (or tables Spark derives from them), answers a whole
-table of requests at once, and returns a lazy DataFrame. Nothing is computed on the driver.
+table of requests at once, and returns a DataFrame. Rows are never gathered on the Spark
+driver; only a few scalars come back (counts that prove a broadcast is small).
 """
 
 __all__ = ["__version__"]
