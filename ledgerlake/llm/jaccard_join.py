@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_text import chunks, list_column, mix, shingle_sets, signed
@@ -31,7 +31,7 @@ from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.storage import saved
 
 #: Shingles in more than this share of all documents come last in the common order.
-COMMON_SHARE = 0.002
+COMMON_SHARE = 0.0005
 _BLOCK_DOCS, _BLOCK_SHINGLES = 4096, 4_000_000
 #: Largest number of one shingle's documents that one task searches at a time.
 PAGE = 4096
@@ -265,7 +265,14 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
              .where("coalesce(doc_id_in, doc_id) <> coalesce(lead_in, lead)")
              .groupBy("shingle").agg(F.first("lead").alias("lead")))
     rows = shared.join(open_.select("shingle"), "shingle", "left_semi").select("shingle", "doc_id")
-    rows = saved(rows.unionByName(open_.select("shingle", F.col("lead").alias("doc_id"))), "open")
+    rows = rows.unionByName(open_.select("shingle", F.col("lead").alias("doc_id"))).join(
+        leaders.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id")
+    # In order of size, a document that can link to any other can link to a neighbour.
+    order = Window.partitionBy("shingle").orderBy("n_shingles")
+    rows = saved(rows.withColumn("less", F.lag("n_shingles").over(order))
+                 .withColumn("more", F.lead("n_shingles").over(order))
+                 .where(f"100 * less >= {percent} * n_shingles or "
+                        f"100 * n_shingles >= {percent} * more").select("shingle", "doc_id"), "open")
     pages = rows.groupBy("shingle").agg(F.ceil(F.count("*") / PAGE).cast("int").alias("pages"))
     cells = (rows.join(pages, "shingle")
              .withColumn("page", F.expr("pmod(hash(doc_id), pages)"))

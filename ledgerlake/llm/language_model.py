@@ -30,9 +30,14 @@ from ledgerlake.llm.storage import saved
 BACKOFF = math.log(0.4)
 FREQUENT_SHARE = 1e-4
 _COUNTED_TOGETHER = 2_000_000
-_BUCKET_GRAMS = 2_000_000
-_MEETING = "bucket int, kind int, docs array<long>, sizes array<int>, grams array<long>, " \
-           "amounts array<double>"
+_BUCKET_BYTES = 8 << 20
+_MEETING = "bucket int, kind int, home long, docs array<long>, sizes array<int>, " \
+           "grams array<long>, amounts array<double>"
+
+
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """An n-gram's hash from those of its first and its last n - 1 words."""
+    return mix(context * np.uint64(3) + mix(suffix))
 
 
 def grams(chunk: Chunk, order: int) -> tuple[np.ndarray, ...]:
@@ -44,47 +49,66 @@ def grams(chunk: Chunk, order: int) -> tuple[np.ndarray, ...]:
     for _ in range(order - 1):
         inside = row[1:] == row[:-1]
         context, suffix = gram[:-1][inside], gram[1:][inside]
-        row, gram = row[:-1][inside], mix(context * np.uint64(3) + mix(suffix))
+        row, gram = row[:-1][inside], joined(context, suffix)
     return row, gram, context, suffix
 
 
-def _counts(docs: DataFrame, order: int, least: int) -> DataFrame:
+def _counts(docs: DataFrame, order: int, least: int, shift: int) -> DataFrame:
     """``(gram, context, suffix, n)`` of n-grams that occur at least ``least`` times."""
+    names = ["bucket", "contexts", "suffixes", "amounts"]
+
+    def added(parts: list[tuple]) -> tuple[np.ndarray, ...]:
+        context, suffix, n = (np.concatenate(x) for x in zip(*parts))
+        context, suffix = context.view(np.uint64), suffix.view(np.uint64)
+        gram = suffix if order == 1 else joined(context, suffix)
+        gram, first, place = np.unique(gram, return_index=True, return_inverse=True)
+        return gram, context[first], suffix[first], np.bincount(place, n).astype(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def emit() -> pa.RecordBatch:
-            gram, context, suffix = (np.concatenate(x) for x in zip(*held))
-            _, first, n = np.unique(gram, return_index=True, return_counts=True)
-            return pa.record_batch([pa.array(signed(context[first])),
-                                    pa.array(signed(suffix[first])), pa.array(n)],
-                                   names=["context", "suffix", "n"])
+        def emit() -> Iterator[pa.RecordBatch]:
+            gram, *others, n = added(held)
+            by, buckets, begins = _bucketed(gram, shift)
+            for b, a, to in zip(buckets, begins, [*begins[1:], len(gram)]):
+                yield pa.record_batch(
+                    [pa.array([b], pa.int32()),
+                     *(list_column([signed(x[by[a:to]])], pa.int64()) for x in others),
+                     list_column([n[by[a:to]]], pa.int32())], names=names)
 
         for chunk in chunks(batches):
-            held.append(grams(chunk, order)[1:])
-            size += len(held[-1][0])
+            found = grams(chunk, order)[2:]
+            held.append((*found, np.ones(len(found[0]), np.int64)))
+            size += len(found[0])
             if size >= _COUNTED_TOGETHER:
-                yield emit()
+                yield from emit()
                 held, size = [], 0
-        if held:
-            yield emit()
-
-    return saved(docs.select("text").mapInArrow(count, "context long, suffix long, n long")
-                 .groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= least), "counts")
+        if size:
+            yield from emit()
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts = None, []
 
-def _with_hash(table: DataFrame, order: int) -> DataFrame:
-    """``gram`` from context and suffix, as ``grams`` makes it."""
-    if order == 1:
-        return table.withColumn("gram", F.col("suffix"))
+        def emit() -> Iterator[pa.RecordBatch]:
+            *found, n = added(parts)
+            found = [x[n >= least].view(np.int64) for x in (*found, n)]
+            for at in range(0, len(found[0]), 100_000):
+                yield pa.record_batch([pa.array(x[at:at + 100_000]) for x in found],
+                                      names=["gram", "context", "suffix", "n"])
 
-    @F.arrow_udf("long")
-    def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        a, b = (x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (context, suffix))
-        return pa.array(signed(mix(a * np.uint64(3) + mix(b))))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if (bucket := batch.column("bucket")[i].as_py()) != now:
+                    if parts:
+                        yield from emit()
+                    now, parts = bucket, []
+                parts.append(tuple(batch.column(c)[i].values.to_numpy() for c in names[1:]))
+        if parts:
+            yield from emit()
 
-    return table.withColumn("gram", joined("context", "suffix"))
+    return saved(docs.select("text").mapInArrow(
+        count, "bucket int, contexts array<long>, suffixes array<long>, amounts array<int>").repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(add, "gram long, context long, suffix long, n long"), "counts")
 
 
 def _bucketed(names: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,22 +120,21 @@ def _bucketed(names: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np
     return order, bucket[begins], begins
 
 
-def _sums(docs: DataFrame, order: int, weights: DataFrame, total: int) -> DataFrame:
-    """``(doc_id, amount)``: weights of the document's n-grams, in parts to be added up."""
-    shift = 64 - max(0, (total // _BUCKET_GRAMS).bit_length())
+def _sums(docs: DataFrame, order: int, weights: DataFrame, total: int, shift: int) -> DataFrame:
+    """``(doc_id, n, amount)``: the number of each document's n-grams and their summed weight."""
     often = weights.where(F.col("n") >= max(100.0, total * FREQUENT_SHARE)).select("gram", "weight").toArrow()
     names, at = np.unique(often.column("gram").to_numpy().astype(np.int64).view(np.uint64),
                           return_index=True)
     frequent = docs.sparkSession.sparkContext.broadcast(
         (names, often.column("weight").to_numpy()[at]))
 
-    def row(bucket, kind, docs=(), sizes=(), grams=(), amounts=()) -> pa.RecordBatch:
+    def row(bucket, kind, home=0, docs=(), sizes=(), grams=(), amounts=()) -> pa.RecordBatch:
         return pa.record_batch(
             [pa.array([bucket], pa.int32()), pa.array([kind], pa.int32()),
-             *(list_column([np.asarray(x)], t) for x, t in (
+             pa.array([home], pa.int64()), *(list_column([np.asarray(x)], t) for x, t in (
                  (docs, pa.int64()), (sizes, pa.int32()), (grams, pa.int64()),
                  (amounts, pa.float64())))],
-            names=["bucket", "kind", "docs", "sizes", "grams", "amounts"])
+            names=["bucket", "kind", "home", "docs", "sizes", "grams", "amounts"])
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,17 +149,19 @@ def _sums(docs: DataFrame, order: int, weights: DataFrame, total: int) -> DataFr
         for chunk in chunks(batches):
             doc, gram, *_ = grams(chunk, order)
             ids = chunk.ids()
+            home, some = int(ids[0]), np.zeros(len(ids))
+            n = np.bincount(doc, minlength=len(ids))
             if len(known) and len(gram):
                 place = np.minimum(np.searchsorted(known, gram), len(known) - 1)
                 hit = known[place] == gram
-                some = np.bincount(doc[hit], value[place[hit]], len(chunk))
-                yield row(int(ids[0]) % (1 << (64 - shift)), 2, docs=ids, amounts=some)
+                some = np.bincount(doc[hit], value[place[hit]], len(ids))
                 doc, gram = doc[~hit], gram[~hit]
+            yield row(home % (1 << (64 - shift)), 2, home, ids, n, amounts=some)
             by, buckets, begins = _bucketed(gram, shift)
             doc, gram = doc[by], gram[by]
             for b, a, to in zip(buckets, begins, [*begins[1:], len(gram)]):
                 new = np.flatnonzero(np.diff(doc[a:to], prepend=-1))
-                yield row(b, 1, ids[doc[a:to][new]], np.diff(np.append(new, to - a)),
+                yield row(b, 1, home, ids[doc[a:to][new]], np.diff(np.append(new, to - a)),
                           signed(gram[a:to]))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,12 +186,39 @@ def _sums(docs: DataFrame, order: int, weights: DataFrame, total: int) -> DataFr
                     place = np.minimum(np.searchsorted(names, gram), len(names) - 1)
                     each = np.where(names[place] == gram, value[place], 0)
                     amount = np.add.reduceat(each, np.cumsum(sizes) - sizes)
-                yield pa.record_batch([pa.array(docs), pa.array(amount)], names=["doc_id", "amount"])
+                    sizes = np.zeros(len(docs), np.int32)
+                yield pa.record_batch([batch.column("home")[i:i + 1], *(
+                    list_column([x], t) for x, t in (
+                        (docs, pa.int64()), (sizes, pa.int32()), (amount, pa.float64())))],
+                    names=["home", "docs", "sizes", "amounts"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts = None, []
+
+        def emit() -> pa.RecordBatch:
+            docs, n, amount = (np.concatenate(x) for x in zip(*parts))
+            docs, place = np.unique(docs, return_inverse=True)
+            return pa.record_batch(
+                [pa.array(docs), pa.array(np.bincount(place, n).astype(np.int64)),
+                 pa.array(np.bincount(place, amount))], names=["doc_id", "n", "amount"])
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if (home := batch.column("home")[i].as_py()) != now:
+                    if parts:
+                        yield emit()
+                    now, parts = home, []
+                parts.append(tuple(batch.column(c)[i].values.to_numpy()
+                                   for c in ("docs", "sizes", "amounts")))
+        if parts:
+            yield emit()
 
     return (weights.select("gram", "weight").mapInArrow(table, _MEETING)
             .unionByName(docs.mapInArrow(explode, _MEETING))
             .repartition("bucket").sortWithinPartitions("bucket", "kind")
-            .mapInArrow(meet, "doc_id long, amount double"))
+            .mapInArrow(meet, "home long, docs array<long>, sizes array<int>, amounts array<double>")
+            .repartition("home").sortWithinPartitions("home")
+            .mapInArrow(gather, "doc_id long, n long, amount double"))
 
 
 def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame:
@@ -180,20 +232,13 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield pa.record_batch([chunk.rows.column("doc_id"),
-                                   pa.array(np.diff(word_hashes(chunk)[1]))], names=["doc_id", "n"])
-
-    sizes = saved(docs.mapInArrow(measure, "doc_id long, n long"), "sizes")
-    words = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # The k-th word of a document has up to k - 1 words of context to fall back from.
-    steps = sum((F.greatest(F.col("n") - k, F.lit(0)) for k in range(1, order)), F.lit(0))
-    parts = sizes.select("doc_id", "n", (steps * BACKOFF).alias("amount"))
-    shorter = None
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shift = 64 - (size // _BUCKET_BYTES).bit_length()
+    words, shorter, parts = 0, None, None
     for length in range(1, order + 1):
-        table = _with_hash(_counts(docs, length, least if length > 1 else 1), length)
+        table = _counts(docs, length, least if length > 1 else 1, shift)
         if shorter is None:
+            words = table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
             table = table.withColumn("value", F.log(F.col("n") / max(words, 1))).withColumn(
                 "weight", F.col("value"))
         else:
@@ -203,9 +248,12 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
                      .withColumn("value", F.log(F.col("n") / F.col("before")))
                      .withColumn("weight", F.col("value") - BACKOFF - F.col("other")))
         shorter = saved(table.select("gram", "n", "value", "weight"), "weights")
-        found = saved(_sums(docs, length, shorter, words).groupBy("doc_id")
-                      .agg(F.sum("amount").alias("amount")), "sums")
-        parts = parts.unionByName(found.select("doc_id", F.lit(0).cast("long").alias("n"), "amount"))
+        found = saved(_sums(docs, length, shorter, words, shift), "sums")
+        # A word falls back once for each word of context it has, unless a longer n-gram is known.
+        steps = F.col("n") * (BACKOFF if length > 1 else 0.0)
+        found = found.select("doc_id", F.when(F.lit(length == 1), F.col("n")).otherwise(0).alias("n"),
+                             (F.col("amount") + steps).alias("amount"))
+        parts = found if parts is None else parts.unionByName(found)
     return parts.groupBy("doc_id").agg(
         F.sum("n").alias("n_words"), F.sum("amount").alias("log_score")).withColumn(
         "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

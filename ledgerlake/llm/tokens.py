@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +16,13 @@ from ledgerlake.llm.byte_text import Chunk, chunks
 
 #: Unicode's white space, as the tokenizers' own patterns see it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with one space before it, or white space without the blank that belongs to a word.
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Distinct words a task keeps the ids of.
+_LETTERS, _MARKS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", ".,;:!?*#$%&|"
+#: What is encoded by itself: letters and marks where nothing else touches them, then any word,
+#: each with one space before it; then white space without the blank that belongs to a word.
+_PIECES = re.compile(
+    f" ?[{_LETTERS}]++(?=[{_MARKS}{_SPACE}]|\\Z)|[{_MARKS}]++(?=[{_SPACE}]|\\Z)| ?[^{_SPACE}]+"
+    f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: Distinct words whose ids a Python worker keeps.
 CACHED_WORDS = 300_000
 
 
@@ -30,7 +35,7 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 class WordTokenizer:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
-    For tokenizers that split at white space before they look for merges. Each distinct word
+    For tokenizers that have a special token and split at white space before they merge. Each distinct word
     is encoded once and its ids are copied from then on. Texts in which the name of a special
     token occurs are encoded whole, since such a name also splits the white space beside it.
     """
@@ -38,19 +43,34 @@ class WordTokenizer:
     def __init__(self, json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.inner = Tokenizer.from_str(json)
-        self.names = [t.content for t in self.inner.get_added_tokens_decoder().values()]
-        self._forget()
-
-    def _forget(self) -> None:
+        special = {t.content: i for i, t in self.inner.get_added_tokens_decoder().items()}
+        self.names = list(special)
+        self.between = next(iter(special.items()))
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int32)
+
+    def _forget_rare(self) -> None:
+        """Keep the words that at least two calls asked for, if they fill half the cache at most."""
+        stay = self.uses > 1
+        if stay.sum() > CACHED_WORDS // 2:
+            stay[:] = False
+        sizes = np.diff(self.ends)
+        self.ids = self.ids[np.repeat(stay, sizes)]
+        self.ends = np.concatenate([[0], np.cumsum(sizes[stay])])
+        self.known = {w: i for i, w in enumerate(w for w, k in self.known.items() if stay[k])}
+        self.uses = np.ones(len(self.known), np.int32)
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.inner.encode_batch_fast(words, add_special_tokens=False)]
+        # A special token between the words keeps them apart and marks where each one's ids end.
+        name, mark = self.between
+        text = name.join(words) + name
+        ids = np.array(self.inner.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                       np.uint32)
+        ends = np.flatnonzero(ids == mark)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        ends = np.cumsum([len(x) for x in found]) + self.ends[-1]
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-        self.ends = np.concatenate([self.ends, ends])
+        self.ends = np.concatenate([self.ends, ends - np.arange(len(ends)) + self.ends[-1]])
+        self.ids = np.concatenate([self.ids, np.delete(ids, ends)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -63,13 +83,15 @@ class WordTokenizer:
                 words += _PIECES.findall(text)
             cuts.append(len(words))
         if len(self.known) > CACHED_WORDS:
-            self._forget()
+            self._forget_rare()
         coded = pa.array(words, pa.large_string()).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
-        at = np.array([self.known[w] for w in distinct], np.int64)[coded.indices.to_numpy()] \
-            if words else np.zeros(0, np.int64)
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
+        place = np.array([self.known[w] for w in distinct], np.int64)
+        self.uses[place] += 1
+        at = place[coded.indices.to_numpy()] if words else place
         sizes = self.ends[at + 1] - self.ends[at]
         begins = np.concatenate([[0], np.cumsum(sizes)])
         flat = self.ids[np.repeat(self.ends[at] - begins[:-1], sizes) + np.arange(begins[-1])]
@@ -77,10 +99,16 @@ class WordTokenizer:
                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
 
 
+@lru_cache(maxsize=1)
+def _kept(json: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(json)
+
+
 def encoded(batches: Iterator[pa.RecordBatch], json: str,
             end_id: int) -> Iterator[tuple[Chunk, list[np.ndarray]]]:
     """Runs of rows with each text's ids and ``end_id`` after them."""
-    tokenizer = WordTokenizer(json)
+    tokenizer = _kept(json)
     end = np.array([end_id], np.uint32)
     for chunk in chunks(batches):
         ids = tokenizer.encode(chunk.rows.column("text").to_pylist())
