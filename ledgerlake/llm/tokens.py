@@ -32,6 +32,16 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _lowered(text: str) -> str:
+    """A text of Latin-1 characters in lower case, which leaves fewer distinct words to encode.
+    Any other text stays for the tokenizer to fold."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 class WordTokenizer:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
@@ -46,6 +56,7 @@ class WordTokenizer:
         special = {t.content: i for i, t in self.inner.get_added_tokens_decoder().items()}
         self.names = list(special)
         self.between = next(iter(special.items()))
+        self.lowers = '"Lowercase"' in json
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self.uses = np.zeros(0, np.int32)
@@ -80,13 +91,14 @@ class WordTokenizer:
         cuts = [0]
         for i, text in enumerate(texts):
             if i not in whole:
-                words += _PIECES.findall(text)
+                words += _PIECES.findall(_lowered(text) if self.lowers else text)
             cuts.append(len(words))
         if len(self.known) > CACHED_WORDS:
             self._forget_rare()
         coded = pa.array(words, pa.large_string()).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if new := [w for w in distinct if w not in self.known]:
+        new = [w for w in distinct if w not in self.known]
+        if new:
             self._learn(new)
             self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
         place = np.array([self.known[w] for w in distinct], np.int64)
