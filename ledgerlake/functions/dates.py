@@ -38,9 +38,9 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
-def seconds_after_day_start(ts: Column, day: Column) -> Column:
-    """Seconds from the UTC start of ``day`` to the instant ``ts``."""
-    return F.unix_seconds(ts) - F.unix_date(day).cast("long") * SECONDS_PER_DAY
+def micros_after_day_start(ts: Column, day: Column) -> Column:
+    """Microseconds from the UTC start of ``day`` to the instant ``ts``."""
+    return F.unix_micros(ts) - F.unix_date(day).cast("long") * (SECONDS_PER_DAY * 1_000_000)
 
 
 def utc_iso_text(ts: Column) -> Column:

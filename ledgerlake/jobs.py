@@ -432,7 +432,7 @@ def request_status(spark: SparkSession, root: str) -> DataFrame:
     """Audit every logged request: ok, invalid or no_data, with its result's size."""
     req = _read(spark, root, "requests")
     current = _bars(spark, root)
-    finance = _finance_rows(spark, root).where(F.col("status") == "ok")
+    finance = _finance_rows(spark, root)  # a notice is an answer of one row
     results = {
         "stock_history": prices.stock_history(req, current),
         "compare_assets": prices.stock_history_rows(req, current, tool="compare_assets")
@@ -445,8 +445,8 @@ def request_status(spark: SparkSession, root: str) -> DataFrame:
         "cb_minute": cb_minute(spark, root),
         "issuer_finance": finance,
         "indicator_series": indicator_series(spark, root),
-        "paper_search": search_papers_by_date(spark, root).unionByName(
-            search_papers_by_relevance(spark, root), allowMissingColumns=True),
+        "paper_search": [search_papers_by_date(spark, root),
+                         search_papers_by_relevance(spark, root)],
         "resolve_name": resolve_stock_codes(spark, root),
     }
     return audit.request_status(req, results, shared={"cb_terms": cb_terms(spark, root)})

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import bad_date, parse_ymd, seconds_after_day_start, SECONDS_PER_DAY
+from ledgerlake.functions.dates import bad_date, parse_ymd, micros_after_day_start, SECONDS_PER_DAY
 
 BAR_KEY = ["symbol", "feed", "trade_date"]
 # Tie rule of the current bar: latest landing, then greatest close, volume, open, high,
@@ -33,7 +33,7 @@ def bar_winner() -> Column:
 
 def late_flag(landed_at: Column, trade_date: Column) -> Column:
     """A landing more than one day after the UTC start of its trade date."""
-    return seconds_after_day_start(landed_at, trade_date) > SECONDS_PER_DAY
+    return micros_after_day_start(landed_at, trade_date) > SECONDS_PER_DAY * 1_000_000
 
 
 def current_bars(daily_bars: DataFrame, with_late: bool = False) -> DataFrame:
@@ -53,14 +53,18 @@ def current_bars(daily_bars: DataFrame, with_late: bool = False) -> DataFrame:
 def write_curated_bars(bars: DataFrame, path: str) -> None:
     """Store current bars partitioned by market and trade year, replacing earlier output.
 
+    The folders are named by a copy of the market: a folder name can't tell an empty market
+    from a missing one, the stored column can.
+
     Rows are range-partitioned on (market, trade_year, symbol) first: each task writes a
     contiguous slice into one or two folders, so a folder gets a few large files rather
     than one small file per task, and a large market-year is still split across tasks.
     """
-    b = bars.withColumn("trade_year", F.year("trade_date"))
+    b = bars.withColumn("trade_year", F.year("trade_date")).withColumn(
+        "market_folder", F.col("market"))
     (b.repartitionByRange("market", "trade_year", "symbol")
      .sortWithinPartitions("market", "trade_year", "symbol", "trade_date")
-     .write.mode("overwrite").partitionBy("market", "trade_year").parquet(path))
+     .write.mode("overwrite").partitionBy("market_folder", "trade_year").parquet(path))
 
 
 def minute_bars(cb_minute_bars: DataFrame) -> DataFrame:
@@ -95,8 +99,11 @@ def statements(fin_statements: DataFrame) -> DataFrame:
 
 
 def write_statements(df: DataFrame, path: str) -> None:
-    (df.sortWithinPartitions("report_type", "symbol", "report_date")
-     .write.mode("overwrite").partitionBy("report_type").parquet(path))
+    """Store statements in one folder per report type, named by a copy of it, so an empty type
+    stays apart from a missing one."""
+    (df.withColumn("type_folder", F.col("report_type"))
+     .sortWithinPartitions("report_type", "symbol", "report_date")
+     .write.mode("overwrite").partitionBy("type_folder").parquet(path))
 
 
 def bond_issues(raw: DataFrame) -> DataFrame:

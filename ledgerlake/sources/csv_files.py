@@ -89,6 +89,11 @@ def header_columns(names: Column) -> tuple[Column, Column]:
     return date_idx, F.coalesce(exact, sole)
 
 
+def _decoded(text: Column) -> Column:
+    """Percent escapes resolved; a plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def read_price_csv(spark: SparkSession, path: str, label_from: str = "folder") -> DataFrame:
     """Read exported price files with differing headers as (label, date, close).
 
@@ -130,8 +135,10 @@ def read_price_csv(spark: SparkSession, path: str, label_from: str = "folder") -
     date_text = F.get(fields, F.col("date_idx"))
     label = (F.regexp_extract("file", r"/[^/=]+=([^/]*)/[^/]*\z", 1) if label_from == "folder"
              else F.regexp_extract("file", r"([^/]*?)(\.[^./]*)?\z", 1))
+    # The file path is URL-encoded; a folder's value was escaped once more when it was written.
+    label = _decoded(_decoded(label)) if label_from == "folder" else _decoded(label)
     return body.select(
-        F.url_decode(label).alias("label"),
+        label.alias("label"),
         F.coalesce(F.try_to_date(date_text, "yyyy-M-d"),
                    F.to_date(F.try_to_timestamp(date_text))).alias("date"),
         F.get(fields, F.col("close_idx")).try_cast("double").alias("close"))

@@ -43,16 +43,24 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return clean_doubles(df.select(*schema.fieldNames()))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(where) and fs.getFileStatus(where).isDirectory()
+
+
 def read_stream(spark: SparkSession, root: str, name: str,
-                max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream of appended files with its declared schema.
 
-    ``root`` is a folder that receives new files of the table; files are picked by the
-    table's name (or by ``glob``) so other tables in the same folder are ignored.
+    The table is the folder ``<name>.parquet`` below ``root``, which receives part files, or a
+    single file of that name. Other tables below ``root`` are never read.
     """
     schema = TABLES[name]
     reader = spark.readStream.schema(schema).format("parquet")
-    reader = reader.option("pathGlobFilter", glob or f"{name}*.parquet")
+    path = table_path(root, name)
+    if not _is_folder(spark, path):
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), root.rstrip("/")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return clean_doubles(reader.load(root.rstrip("/")).select(*schema.fieldNames()))
+    return clean_doubles(reader.load(path).select(*schema.fieldNames()))

@@ -1,10 +1,10 @@
 """Merge landed bar batches into a versioned curated bar table, batch after batch.
 
-Each merge reads the last committed version, folds in the landings whose ``landed_at`` lies
-in (last boundary, new boundary], writes the result as a new version folder and then
-commits it by writing a small commit record (renamed into place, which is atomic on HDFS
-and local file systems). Only committed versions are ever read, so a merge that stopped
-half way leaves nothing visible, and a committed boundary is never merged again.
+Each merge takes the landings whose ``landed_at`` lies in (last boundary, new boundary], folds
+them into the stored bars of the trade years they touch, and writes those years to a new version
+folder. A small commit record then names the version that holds each year (renamed into place,
+which is atomic on HDFS and local file systems). Only committed years are ever read, so a merge
+that stopped half way leaves nothing visible, and a committed boundary is never merged again.
 
 Folding is the curated tie rule applied to the stored bar and the batch's landings
 together: max over (landed_at, close, volume, open, high, low, adj_factor) is associative,
@@ -14,6 +14,7 @@ and landings add up, so any sequence of boundaries ends at the same table as one
 from __future__ import annotations
 
 import json
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import curated
 
 COMMITS = "_commits"
+STORED = ("symbol string, feed string, trade_date date, market string, asset_class string, "
+          "open double, high double, low double, close double, volume double, "
+          "adj_factor double, landed_at timestamp, n_landings long")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,55 +34,54 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def last_commit(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    """(version, boundary) of the newest committed version; (0, None) for a new table."""
+@dataclass(frozen=True)
+class Commit:
+    """One committed state: its number, the latest landing merged and each year's version."""
+
+    version: int = 0
+    boundary: str | None = None
+    years: dict[str, int] = field(default_factory=dict)
+
+
+def last_commit(spark: SparkSession, table: str) -> Commit:
+    """The newest commit; an empty one for a new table."""
     fs, _, jvm = _fs(spark, table)
     d = jvm.org.apache.hadoop.fs.Path(f"{table}/{COMMITS}")
-    if not fs.exists(d):
-        return 0, None
-    best = (0, None)
-    for st in fs.listStatus(d):
-        name = st.getPath().getName()
-        if not name.endswith(".json"):
-            continue
-        stream = fs.open(st.getPath())
-        try:
-            raw = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        rec = json.loads(raw)
-        if rec["version"] > best[0]:
-            best = (rec["version"], rec["boundary"])
-    return best
-
-
-def _commit(spark: SparkSession, table: str, version: int, boundary: str) -> None:
+    names = [st.getPath() for st in fs.listStatus(d)] if fs.exists(d) else []
+    names = [p for p in names if p.getName().endswith(".json")]
+    if not names:
+        return Commit()
+    stream = fs.open(max(names, key=lambda p: p.getName()))
+    try:
+        return Commit(**json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    finally:
+        stream.close()
+
+
+def _commit(spark: SparkSession, table: str, commit: Commit) -> None:
     fs, _, jvm = _fs(spark, table)
     Path = jvm.org.apache.hadoop.fs.Path
-    tmp = Path(f"{table}/{COMMITS}/.{version:010d}.json.tmp")
-    final = Path(f"{table}/{COMMITS}/{version:010d}.json")
+    tmp = Path(f"{table}/{COMMITS}/.{commit.version:010d}.json.tmp")
+    final = Path(f"{table}/{COMMITS}/{commit.version:010d}.json")
     out = fs.create(tmp, True)
     try:
-        out.write(bytearray(json.dumps({"version": version, "boundary": boundary}).encode()))
+        out.write(bytearray(json.dumps(asdict(commit)).encode()))
     finally:
         out.close()
     if not fs.rename(tmp, final):
-        raise RuntimeError(f"could not commit version {version} of {table}")
-
+        raise RuntimeError(f"could not commit version {commit.version} of {table}")
 
-def version_path(table: str, version: int) -> str:
-    return f"{table}/v={version}"
 
+def read_years(spark: SparkSession, table: str, years: dict[str, int]) -> DataFrame:
+    """The stored bars of the given years, each from the version that holds it."""
+    paths = [f"{table}/v={v}/trade_year={y}" for y, v in sorted(years.items())]
+    reader = spark.read.schema(STORED)
+    return reader.parquet(*paths) if paths else spark.createDataFrame([], STORED)
 
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(table, version)).select(*curated.BAR_COLUMNS)
 
-
-def merge(stored: DataFrame | None, landings: DataFrame) -> DataFrame:
+def merge(stored: DataFrame, landings: DataFrame) -> DataFrame:
     """The curated table after folding ``landings`` into ``stored``."""
     fresh = curated.current_bars(landings)
-    if stored is None:
-        return fresh.select(*curated.BAR_COLUMNS)
     both = stored.select(*curated.BAR_COLUMNS).unionByName(fresh.select(*curated.BAR_COLUMNS))
     out = both.groupBy(*curated.BAR_KEY).agg(
         curated.bar_winner().alias("w"), F.sum("n_landings").alias("n_landings"))
@@ -92,30 +95,38 @@ def _as_ts(boundary: str) -> datetime:
 
 
 def upsert_batches(spark: SparkSession, daily_bars: DataFrame, table: str,
-                   boundaries: list[str | None]) -> tuple[int, str | None]:
-    """Merge the batches cut by ``boundaries`` (ISO instants, None = all that is left).
+                   boundaries: list[str | None]) -> Commit:
+    """Merge the batches cut by ``boundaries`` (ISO instants, None = all that has landed).
 
     Boundaries at or before the last committed one are skipped, so rerunning after a stop
-    resumes where the last commit left off. Returns the final (version, boundary).
+    resumes where the last commit left off. An open batch commits its latest landing, so bars
+    that land afterwards are merged by the next run. Returns the last commit.
     """
-    version, done = last_commit(spark, table)
+    done = last_commit(spark, table)
     for b in boundaries:
-        if done == "end" or (done is not None and b is not None and _as_ts(b) <= _as_ts(done)):
+        if done.boundary and b and _as_ts(b) <= _as_ts(done.boundary):
             continue
         rows = daily_bars
-        if done is not None:
-            rows = rows.where(F.col("landed_at") > F.lit(_as_ts(done)))
-        if b is not None:
-            rows = rows.where(F.col("landed_at") <= F.lit(_as_ts(b)))
-        stored = read_version(spark, table, version) if version > 0 else None
-        curated.write_curated_bars(merge(stored, rows), version_path(table, version + 1))
-        version, done = version + 1, (b if b is not None else "end")
-        _commit(spark, table, version, done)
-    return version, done
+        if done.boundary:
+            rows = rows.where(F.col("landed_at") > F.to_timestamp(F.lit(done.boundary)))
+        if b:
+            rows = rows.where(F.col("landed_at") <= F.to_timestamp(F.lit(b)))
+        latest, touched = rows.agg(
+            F.date_format(F.max("landed_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+            F.collect_set(F.year("trade_date"))).first()
+        if not touched and not b:
+            continue
+        version, years = done.version + 1, {str(y) for y in touched}
+        if years:
+            stored = read_years(spark, table, {y: v for y, v in done.years.items() if y in years})
+            (merge(stored, rows).withColumn("trade_year", F.year("trade_date"))
+             .repartitionByRange("trade_year", "symbol")
+             .write.mode("overwrite").partitionBy("trade_year").parquet(f"{table}/v={version}"))
+        done = Commit(version, b or latest, done.years | dict.fromkeys(years, version))
+        _commit(spark, table, done)
+    return done
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
-    version, _ = last_commit(spark, table)
-    if version == 0:
-        raise FileNotFoundError(f"no committed version in {table}")
-    return read_version(spark, table, version)
+    """The table as of the last commit; empty before any bar was merged."""
+    return read_years(spark, table, last_commit(spark, table).years)

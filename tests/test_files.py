@@ -83,3 +83,11 @@ def test_read_price_csv_with_files_split_across_tasks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == sorted([("AAA", dt.date(2024, 1, d), d + 0.5) for d in range(1, 29)]
                           + [("BBB", dt.date(2024, 2, 1), 7.0)])
+
+
+def test_labels_keep_signs_and_escapes(spark, scratch):
+    rows = spark.createDataFrame([("A+B", "2025-01-02", 1.0), ("C:D", "2025-01-02", 2.0),
+                                  ("5%41", "2025-01-02", 3.0)], "label string, date string, close double")
+    rows.write.mode("overwrite").partitionBy("label").option("header", True).csv(scratch)
+    got = {r["label"]: r["close"] for r in csv_files.read_price_csv(spark, scratch).collect()}
+    assert got == {"A+B": 1.0, "C:D": 2.0, "5%41": 3.0}

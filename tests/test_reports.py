@@ -6,6 +6,9 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+
+from ledgerlake.operators import curated
+from tests import build
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
@@ -62,3 +65,11 @@ def test_bar_coverage_counts_add_up(spark, data_dir):
     assert total == read_table(spark, root, "daily_bars").count()
     assert rep.where(F.col("n_repeats") < 0).count() == 0
     assert not math.isnan(float(total))
+
+
+def test_a_fraction_of_a_second_past_one_day_is_late(spark):
+    bars = build.table(spark, "daily_bars", [
+        build.bar("a", "2025-05-06", 1.0, landed="2025-05-07T00:00:00"),
+        build.bar("b", "2025-05-06", 1.0, landed="2025-05-07T00:00:00.500000")])
+    late = bars.select("symbol", curated.late_flag(bars.landed_at, bars.trade_date).alias("late"))
+    assert {r["symbol"]: r["late"] for r in late.collect()} == {"a": False, "b": True}

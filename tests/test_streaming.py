@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -13,6 +14,7 @@ from ledgerlake.operators import curated
 from ledgerlake.sources.tables import read_stream, read_table
 from ledgerlake.streaming import bar_upsert
 from ledgerlake.streaming import jobs as stream_jobs
+from tests import build
 
 CUT = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -34,18 +36,21 @@ def _rows(df):
 def test_bar_stream_restart_does_not_double_count(spark, data_dir, scratch):
     src = f"{data_dir}/odd/daily_bars.parquet"
     staged = os.path.join(scratch, "staged")
-    landing = os.path.join(scratch, "landing")
+    landing = os.path.join(scratch, "landing", "daily_bars.parquet")
     os.makedirs(staged)
     os.makedirs(landing)
+    root = os.path.dirname(landing)
+    # A neighbour whose name begins alike holds other columns and must not be read.
+    pq.write_table(pa.table({"other": [1]}), os.path.join(root, "daily_bars_old.parquet"))
     first, second = _split(src, "daily_bars", "landed_at", CUT, staged)
     table, state = os.path.join(scratch, "table"), os.path.join(scratch, "state")
 
     os.rename(first, os.path.join(landing, os.path.basename(first)))
-    stream_jobs.run(stream_jobs.bar_updates(read_stream(spark, landing, "daily_bars")), table,
+    stream_jobs.run(stream_jobs.bar_updates(read_stream(spark, root, "daily_bars")), table,
                     state)
     os.rename(second, os.path.join(landing, os.path.basename(second)))
     for _ in range(2):                         # the second pass finds nothing new
-        stream_jobs.run(stream_jobs.bar_updates(read_stream(spark, landing, "daily_bars")),
+        stream_jobs.run(stream_jobs.bar_updates(read_stream(spark, root, "daily_bars")),
                         table, state)
     got = stream_jobs.bar_table(spark, table)
     exp = curated.current_bars(read_table(spark, f"{data_dir}/odd", "daily_bars")).select(
@@ -55,13 +60,14 @@ def test_bar_stream_restart_does_not_double_count(spark, data_dir, scratch):
 
 def test_minute_stream_restart(spark, data_dir, scratch):
     src = f"{data_dir}/odd/cb_minute_bars.parquet"
-    landing = os.path.join(scratch, "landing")
+    landing = os.path.join(scratch, "landing", "cb_minute_bars.parquet")
     os.makedirs(landing)
     first, second = _split(src, "cb_minute_bars", "symbol", "sh11", scratch)
     table, state = os.path.join(scratch, "table"), os.path.join(scratch, "state")
     for f in (first, second):
         os.rename(f, os.path.join(landing, os.path.basename(f)))
-        stream_jobs.run(stream_jobs.minute_updates(read_stream(spark, landing, "cb_minute_bars")),
+        stream_jobs.run(stream_jobs.minute_updates(read_stream(
+            spark, os.path.dirname(landing), "cb_minute_bars")),
                         table, state)
     got = stream_jobs.daily_from_minutes(stream_jobs.minute_table(spark, table))
     exp = stream_jobs.daily_from_minutes(curated.minute_bars(
@@ -74,12 +80,28 @@ def test_bar_upsert_resumes_after_stop(spark, data_dir, scratch):
     table = os.path.join(scratch, "curated")
     # A run that stopped after its first two batches, then a rerun of the whole plan.
     bar_upsert.upsert_batches(spark, bars, table, ["2010-01-01T00:00:00", "2016-01-01T00:00:00"])
-    version, done = bar_upsert.upsert_batches(
+    done = bar_upsert.upsert_batches(
         spark, bars, table, ["2010-01-01T00:00:00", "2016-01-01T00:00:00", "2021-06-01T00:00:00",
                              None])
-    assert (version, done) == (4, "end")
     got = bar_upsert.current_table(spark, table)
     exp = curated.current_bars(bars).select(*curated.BAR_COLUMNS)
     assert _rows(got) == _rows(exp)
     # Nothing is merged twice when the finished plan runs again.
-    assert bar_upsert.upsert_batches(spark, bars, table, [None]) == (4, "end")
+    assert bar_upsert.upsert_batches(spark, bars, table, [None]) == done
+
+
+def test_bar_upsert_merges_what_lands_after_a_finished_run(spark, scratch):
+    table = os.path.join(scratch, "curated")
+    empty = ["2001-01-01T00:00:00"]
+    bars = [build.bar("sh600000", "2024-03-01", 1.0, landed="2024-03-02T00:00:00"),
+            build.bar("sh600000", "2025-03-03", 2.0, landed="2025-03-04T00:00:00")]
+    now = lambda: build.table(spark, "daily_bars", bars)
+    bar_upsert.upsert_batches(spark, now(), table, [*empty, None])
+    # A late correction of the old year, a bar without a market, and batches without any rows.
+    bars += [build.bar("sh600000", "2024-03-01", 9.0, landed="2025-03-04T00:00:00.000001"),
+             build.bar("sh600001", "2024-03-01", 5.0, market="", landed="2025-03-05T00:00:00")]
+    done = bar_upsert.upsert_batches(spark, now(), table, [*empty, None, "2025-06-01T00:00:00"])
+    assert _rows(bar_upsert.current_table(spark, table)) == _rows(
+        curated.current_bars(now()).select(*curated.BAR_COLUMNS))
+    assert done.years == {"2024": 3, "2025": 2}   # only the touched year was written again
+    assert done.boundary == "2025-06-01T00:00:00"

@@ -6,6 +6,8 @@ import glob
 import os
 
 from ledgerlake import jobs
+from ledgerlake.operators import curated
+from tests import build
 
 
 def _dirs(path, pattern):
@@ -16,12 +18,12 @@ def test_curated_tables_are_partitioned(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     bars = os.path.join(scratch, "bars")
     n = jobs.daily_bar_ingest(spark, root, output=bars).count()
-    assert n > 0 and {"market=a", "market=hk", "market=us"} <= set(_dirs(bars, "market=*"))
-    assert _dirs(bars, "market=a/trade_year=*")
+    assert n > 0 and {"market_folder=a", "market_folder=hk", "market_folder=us"} <= set(_dirs(bars, "market_folder=*"))
+    assert _dirs(bars, "market_folder=a/trade_year=*")
     stmts = os.path.join(scratch, "stmts")
     jobs.statement_ingest(spark, root, output=stmts)
-    assert set(_dirs(stmts, "report_type=*")) == {"report_type=balance_sheet",
-                                                  "report_type=cash_flow", "report_type=income"}
+    assert set(_dirs(stmts, "type_folder=*")) == {"type_folder=balance_sheet",
+                                                  "type_folder=cash_flow", "type_folder=income"}
     minutes = os.path.join(scratch, "minutes")
     jobs.minute_bar_ingest(spark, root, output=minutes)
     assert _dirs(minutes, "trade_day=2026-06-*")
@@ -47,3 +49,12 @@ def test_answers_are_exported_per_request(spark, data_dir, scratch):
     assert status.count() == jobs._read(spark, root, "requests").where(
         "tool = 'compare_assets'").count()
     assert summary.count() > 0 and glob.glob(f"{cmp_out}/csv/*.csv")
+
+
+def test_an_empty_market_is_stored_as_it_is(spark, scratch):
+    bars = build.table(spark, "daily_bars", [
+        build.bar("sh600000", "2025-05-06", 1.0, market=""),
+        build.bar("sh600001", "2025-05-06", 1.0, market=None)])
+    curated.write_curated_bars(curated.current_bars(bars), scratch)
+    got = {r["symbol"]: r["market"] for r in spark.read.parquet(scratch).collect()}
+    assert got == {"sh600000": "", "sh600001": None}
