@@ -86,7 +86,7 @@ def sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 late = last[at] == one if len(last) else np.zeros(n, bool)
                 keep = n + (percent * n) // -100 + 1 if n else 0
                 prefixes.append(np.concatenate([one[~late], one[late]])[:keep])
-                mask = np.zeros(max(64, 1 << (2 * n - 1).bit_length()) if n else 64, bool)
+                mask = np.zeros(max(64, 1 << (n - 1).bit_length()) if n else 64, bool)
                 mask[one & np.uint64(len(mask) - 1)] = True
                 bits.append(np.packbits(mask).tobytes())
             yield pa.record_batch([
@@ -267,22 +267,24 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rows = shared.join(open_.select("shingle"), "shingle", "left_semi").select("shingle", "doc_id")
     rows = rows.unionByName(open_.select("shingle", F.col("lead").alias("doc_id"))).join(
         leaders.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id")
-    # In order of size, a document that can link to any other can link to a neighbour.
-    order = Window.partitionBy("shingle").orderBy("n_shingles")
-    rows = saved(rows.withColumn("less", F.lag("n_shingles").over(order))
-                 .withColumn("more", F.lead("n_shingles").over(order))
-                 .where(f"100 * less >= {percent} * n_shingles or "
-                        f"100 * n_shingles >= {percent} * more").select("shingle", "doc_id"), "open")
+    rows = rows.join(of("doc_id"), "doc_id", "left").select(
+        "shingle", "doc_id", "n_shingles", F.coalesce("doc_id_in", "doc_id").alias("component"))
+    # A group stays in the search only where another one has sets of sizes that allow a link.
+    order = Window.partitionBy("shingle").orderBy("lo", "component")
+    near = (rows.groupBy("shingle", "component")
+            .agg(F.min("n_shingles").alias("lo"), F.max("n_shingles").alias("hi"))
+            .withColumn("below", F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("above", F.lead("lo").over(order))
+            .where(f"100 * below >= {percent} * lo or 100 * hi >= {percent} * above"))
+    rows = saved(rows.join(near.select("shingle", "component"), ["shingle", "component"], "left_semi"),
+                 "open")
     pages = rows.groupBy("shingle").agg(F.ceil(F.count("*") / PAGE).cast("int").alias("pages"))
     cells = (rows.join(pages, "shingle")
              .withColumn("page", F.expr("pmod(hash(doc_id), pages)"))
              .withColumn("other", F.explode(F.expr("sequence(0, pages - 1)")))
-             .select("shingle", "doc_id", F.least("page", "other").alias("low"),
-                     F.greatest("page", "other").alias("high"))
-             .join(leaders.select("doc_id", "n_shingles", "bits").dropDuplicates(["doc_id"]),
-                   "doc_id")
-             .join(of("doc_id"), "doc_id", "left")
-             .withColumn("component", F.coalesce("doc_id_in", "doc_id")).drop("doc_id_in"))
+             .select("shingle", "doc_id", "n_shingles", "component",
+                     F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"))
+             .join(leaders.select("doc_id", "bits").dropDuplicates(["doc_id"]), "doc_id"))
     found = (cells.repartition("shingle", "low", "high")
              .sortWithinPartitions("shingle", "low", "high")
              .mapInArrow(_search(percent), "lead long, doc_id long").distinct())

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_text import Chunk, chunks, list_column, mix, signed, word_hashes
-from ledgerlake.llm.storage import saved
+from ledgerlake.llm.storage import discard, saved
 
 BACKOFF = math.log(0.4)
 FREQUENT_SHARE = 1e-4
@@ -236,7 +236,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
     shift = 64 - (size // _BUCKET_BYTES).bit_length()
     words, shorter, parts = 0, None, None
     for length in range(1, order + 1):
-        table = _counts(docs, length, least if length > 1 else 1, shift)
+        table = counts = _counts(docs, length, least if length > 1 else 1, shift)
         if shorter is None:
             words = table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
             table = table.withColumn("value", F.log(F.col("n") / max(words, 1))).withColumn(
@@ -248,6 +248,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
                      .withColumn("value", F.log(F.col("n") / F.col("before")))
                      .withColumn("weight", F.col("value") - BACKOFF - F.col("other")))
         shorter = saved(table.select("gram", "n", "value", "weight"), "weights")
+        discard(counts)
         found = saved(_sums(docs, length, shorter, words, shift), "sums")
         # A word falls back once for each word of context it has, unless a longer n-gram is known.
         steps = F.col("n") * (BACKOFF if length > 1 else 0.0)

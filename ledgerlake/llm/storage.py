@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import checkpoint_root
 
+#: Tables this process has written with ``saved``.
+_written: set[str] = set()
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,4 +38,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(df.sparkSession, name)
     with shuffles_dropped(df.sparkSession):
         df.write.parquet(path)
+    _written.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that ``saved`` returned, once nothing will read it again."""
+    hadoop = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
+    for path in {hadoop.Path(f).getParent() for f in table.inputFiles()}:
+        mine = [p for p in _written if hadoop.Path(p).toUri().getPath() == path.toUri().getPath()]
+        for p in mine:
+            path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            _written.remove(p)

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_text import list_column
+from ledgerlake.llm.storage import saved
 from ledgerlake.llm.tokens import encoded
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(16 << 20),
-               "compression": "zstd"}
+               "compression": "lz4"}
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -66,8 +67,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                           pa.int64())],
                 names=["file_no", "doc_id", "n_tokens", "ids_crc32"])
 
-    rows = read_token_files(spark, path).mapInArrow(
-        measure, "file_no int, doc_id long, n_tokens long, ids_crc32 long")
+    rows = saved(read_token_files(spark, path).mapInArrow(
+        measure, "file_no int, doc_id long, n_tokens long, ids_crc32 long"), "index")
     # One row per file: its order is the order of the ids in it.
     files = (rows.groupBy("file_no").agg(F.sum("n_tokens").alias("n"))
              .withColumn("before", F.sum("n").over(Window.orderBy("file_no")) - F.col("n")))
