@@ -79,12 +79,12 @@ class PassageIndex:
         self.codes = [codes(t) for t in self.texts]
         self.short = [k for k, x in enumerate(self.codes) if 0 < len(x) < Q]
         grams = [gram_hashes(x) for x in self.codes]
-        self.sizes = np.array([len(x) for x in self.codes])
-        self.budgets = np.array([edit_budget(n) for n in self.sizes])
+        self.sizes = np.array([len(x) for x in self.codes], np.int64)
+        self.budgets = np.array([edit_budget(n) for n in self.sizes], np.int64)
         hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.item = np.repeat(np.arange(len(grams)), np.array([len(g) for g in grams], np.int64))[order]
         self.at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
