@@ -7,13 +7,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerlake.operators import curated
-from tests import build
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
-from ledgerlake.operators import reports
+from ledgerlake.operators import curated, reports
 from ledgerlake.sources.tables import read_table
+from tests import build
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
