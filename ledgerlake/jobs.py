@@ -428,6 +428,14 @@ def top_requested_symbols(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_requested_symbols(_read(spark, root, "requests"))
 
 
+def yield_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Government yield-curve points in the date range of every bond history request."""
+    asked = rq.with_dates(rq.of_tool(_read(spark, root, "requests"), "bond_daily")).where(
+        "start is not null and end is not null").select("request_id", "start", "end")
+    # Curve days are landed again and again as equal rows.
+    return bonds.yield_curve(_read(spark, root, "yield_curves").distinct(), asked)
+
+
 def request_status(spark: SparkSession, root: str) -> DataFrame:
     """Audit every logged request: ok, invalid or no_data, with its result's size."""
     req = _read(spark, root, "requests")

@@ -80,4 +80,5 @@ TABLES: dict[str, T.StructType] = {
     "fin_statements": FIN_STATEMENTS,
     "macro_indicators": MACRO_INDICATORS,
     "papers": PAPERS,
+    "yield_curves": YIELD_CURVES,
 }
