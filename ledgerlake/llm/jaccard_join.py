@@ -7,9 +7,10 @@ Two documents link when ``100 * |A & B| >= percent * |A | B|`` over their shingl
    any common order. Representatives therefore meet on those shingles only. Shingles that many
    documents hold come last in the order, so a passage that a large part of the corpus repeats
    doesn't bring its documents together.
-3. Each representative is compared with the document it meets most often; this joins large
-   groups of near copies in linear work.
-4. Where a shingle still holds documents of different groups, signature trees search it: leaves
+3. Each representative is compared with the document it meets most often among those of a size
+   that allows a link; this joins large groups of near copies in linear work.
+4. Where a shingle still holds documents of different groups, signature trees search it. Of
+   shingles that the same documents hold, such as those of a shared passage, one is enough. Leaves
    are documents, nodes hold the OR of their token bitmaps and their range of set sizes, and a
    dual traversal drops node pairs whose largest possible overlap is too small, or whose
    documents are all in one group already. What is left is compared exactly.
@@ -255,18 +256,25 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                    .repartition("shingle").sortWithinPartitions("shingle", "doc_id")
                    .mapInArrow(_meetings, "shingle long, lead long, doc_id long")
                    .where("lead <> doc_id"), "meetings")
-    closest = (shared.groupBy("doc_id", "lead").count().groupBy("doc_id")
+    sizes = leaders.select("doc_id", "n_shingles").dropDuplicates(["doc_id"])
+    closest = (shared.groupBy("doc_id", "lead").count().join(sizes, "doc_id")
+               .join(sizes.toDF("lead", "lead_size"), "lead")
+               .where(f"100 * least(n_shingles, lead_size) >= {percent} * greatest(n_shingles, lead_size)")
+               .groupBy("doc_id")
                .agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("lead")))
     links = verified(docs, closest, width, percent)
     groups = connected_components(links.select(F.col("lead").alias("a"), F.col("doc_id").alias("b")))
 
     of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in"))
     open_ = (shared.join(of("doc_id"), "doc_id", "left").join(of("lead"), "lead", "left")
-             .where("coalesce(doc_id_in, doc_id) <> coalesce(lead_in, lead)")
-             .groupBy("shingle").agg(F.first("lead").alias("lead")))
+             .groupBy("shingle", "lead")
+             .agg(F.count("*").alias("n"),
+                  F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("holders"),
+                  F.expr("bool_or(coalesce(doc_id_in, doc_id) <> coalesce(lead_in, lead))").alias("open"))
+             .where("open").groupBy("lead", "n", "holders").agg(F.min("shingle").alias("shingle")))
     rows = shared.join(open_.select("shingle"), "shingle", "left_semi").select("shingle", "doc_id")
     rows = rows.unionByName(open_.select("shingle", F.col("lead").alias("doc_id"))).join(
-        leaders.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id")
+        sizes, "doc_id")
     rows = rows.join(of("doc_id"), "doc_id", "left").select(
         "shingle", "doc_id", "n_shingles", F.coalesce("doc_id_in", "doc_id").alias("component"))
     # A group stays in the search only where another one has sets of sizes that allow a link.
