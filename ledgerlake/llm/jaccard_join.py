@@ -124,15 +124,16 @@ def verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     """Those of ``pairs(lead, doc_id)`` whose whole texts link.
 
     Texts meet sorted by lead, which is parsed once. A lead with many partners is spread over
-    several tasks, each with its own copy of the lead's text.
+    several tasks, each with its own copy of the lead's text. What is asked for is written first:
+    Spark then knows its size, and moves the other documents' texts only if it is large.
     """
+    pairs = saved(pairs, "pairs")
     leads = pairs.groupBy("lead").agg(F.ceil(F.count("*") / 1000).cast("int").alias("parts"))
-    asked = (pairs.join(leads, "lead")
-             .select("lead", F.expr("pmod(hash(doc_id), parts)").alias("part"), "doc_id",
-                     F.lit(1).alias("member"))
-             .unionByName(leads.select(
-                 "lead", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
-                 F.col("lead").alias("doc_id"), F.lit(0).alias("member"))))
+    members = pairs.join(leads, "lead").select(
+        "lead", F.expr("pmod(hash(doc_id), parts)").alias("part"), "doc_id", F.lit(1).alias("member"))
+    asked = saved(members.unionByName(leads.select(
+        "lead", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
+        F.col("lead").alias("doc_id"), F.lit(0).alias("member"))), "asked")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.zeros(0, np.uint64)
@@ -296,7 +297,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     found = (cells.repartition("shingle", "low", "high")
              .sortWithinPartitions("shingle", "low", "high")
              .mapInArrow(_search(percent), "lead long, doc_id long").distinct())
-    more = verified(docs, saved(found, "candidates"), width, percent)
+    more = verified(docs, found, width, percent)
     groups = connected_components(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         .unionByName(more.select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))))
