@@ -164,8 +164,8 @@ def cb_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cb_minute(spark: SparkSession, root: str, clip: bool = False) -> DataFrame:
-    minutes = curated.minute_bars(_read(spark, root, "cb_minute_bars"))
-    return prices.cb_minute(_read(spark, root, "requests"), minutes, clip)
+    return prices.cb_minute(_read(spark, root, "requests"), _read(spark, root, "cb_minute_bars"),
+                            clip)
 
 
 def filter_date_range(spark: SparkSession, root: str, start: str = MINUTE_RANGE[0],
@@ -326,12 +326,14 @@ def _statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def financial_statements(spark: SparkSession, root: str) -> DataFrame:
-    return statements.financial_statements(_read(spark, root, "requests"), _statements(spark, root))
+    return statements.financial_statements(_read(spark, root, "requests"),
+                                           _read(spark, root, "fin_statements"))
 
 
 def _finance_rows(spark: SparkSession, root: str) -> DataFrame:
     return statements.issuer_finance(_read(spark, root, "requests"),
-                                     _read(spark, root, "cb_listing"), _statements(spark, root))
+                                     _read(spark, root, "cb_listing"),
+                                     _read(spark, root, "fin_statements"))
 
 
 def issuer_finance(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -343,7 +345,8 @@ def issuer_finance(spark: SparkSession, root: str, output: str | None = None) ->
 def finance_by_issuer(spark: SparkSession, root: str) -> DataFrame:
     return statements.finance_by_issuer(_read(spark, root, "requests"),
                                         _read(spark, root, "bond_issues"),
-                                        _read(spark, root, "cb_listing"), _statements(spark, root))
+                                        _read(spark, root, "cb_listing"),
+                                        _read(spark, root, "fin_statements"))
 
 
 def statement_latest_report(spark: SparkSession, root: str) -> DataFrame:

@@ -192,14 +192,18 @@ def cb_daily(requests: DataFrame, landed: DataFrame) -> DataFrame:
 
 def cb_minute(requests: DataFrame, minutes: DataFrame, clip: bool = False) -> DataFrame:
     """All stored minute bars of each requested CB; dates must be given but are not applied
-    unless ``clip`` is set."""
+    unless ``clip`` is set.
+
+    ``minutes`` may be landed or collapsed bars. Only those of requested bonds are collapsed.
+    """
     r = rq.of_tool(requests, "cb_minute").withColumn("clean", codes.cb_symbol(F.col("symbol")))
     r = r.where((F.col("bar_period") == "min") & F.col("start_date").isNotNull()
                 & F.col("end_date").isNotNull() & F.col("clean").isNotNull())
     r = r.select("request_id", F.col("clean").alias("symbol"),
                  parse_ymd(F.col("start_date")).alias("start"),
                  parse_ymd(F.col("end_date")).alias("end"))
-    m = minutes.select("symbol", "bar_time", *PRICES, "volume")
+    asked = minutes.join(r.select("symbol").distinct(), "symbol", "left_semi")
+    m = curated.minute_bars(asked).select("symbol", "bar_time", *PRICES, "volume")
     if clip:
         m = m.withColumn("trade_day", F.to_date("bar_time"))
         j = join_in_range(r, m, ["symbol"], "trade_day").drop("trade_day")
