@@ -420,7 +420,7 @@ def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_discrepancy(spark: SparkSession, root: str, threshold: float = 0.001) -> DataFrame:
-    return reports.feed_discrepancy(_current(spark, root), threshold)
+    return reports.feed_discrepancy(_bars(spark, root), threshold)
 
 
 def daily_return_quantiles(spark: SparkSession, root: str) -> DataFrame:

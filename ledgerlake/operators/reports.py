@@ -42,8 +42,13 @@ def late_landing_report(daily_bars: DataFrame) -> DataFrame:
         F.max(F.datediff("landed_day", "trade_date")).cast("int").alias("max_delay_days"))
 
 
-def feed_discrepancy(current: DataFrame, threshold: float = 0.001) -> DataFrame:
-    """Shared bars of both feeds whose closes differ by more than ``threshold``."""
+def feed_discrepancy(landed: DataFrame, threshold: float = 0.001) -> DataFrame:
+    """Shared bars of both feeds whose closes differ by more than ``threshold``.
+
+    Only landings of symbols that the alternate feed has are collapsed to current bars.
+    """
+    shared = landed.where(F.col("feed") == "alternate").select("symbol").distinct()
+    current = current_bars(landed.join(shared, "symbol", "left_semi"))
     p = current.where((F.col("feed") == "primary") & F.col("close").isNotNull()).select(
         "symbol", "trade_date", F.col("close").alias("primary_close"))
     a = current.where((F.col("feed") == "alternate") & F.col("close").isNotNull()).select(
