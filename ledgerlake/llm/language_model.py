@@ -12,6 +12,11 @@ n-gram of every order, what its presence in the count table changes. So each ord
 Tables and exploded n-grams travel as arrays, one per bucket and run of documents. The few n-grams
 that make up more than a ten-thousandth of the corpus are broadcast instead, so none of them can
 fill a bucket.
+
+If no n-gram is dropped, nothing falls back, and each count that divides one word's score multiplies
+the score before it. What stays of a document is the product of its longest n-grams' counts over
+those of the n - 1 words that two of them share. So no weights are joined, and n-grams that occur
+once need no place in the table: their count's logarithm is 0.
 """
 
 from __future__ import annotations
@@ -53,16 +58,18 @@ def grams(chunk: Chunk, order: int) -> tuple[np.ndarray, ...]:
     return row, gram, context, suffix
 
 
-def _counts(docs: DataFrame, order: int, least: int, shift: int) -> DataFrame:
-    """``(gram, context, suffix, n)`` of n-grams that occur at least ``least`` times."""
-    names = ["bucket", "contexts", "suffixes", "amounts"]
+def _counts(docs: DataFrame, order: int, least: int, shift: int, linked: bool = True) -> DataFrame:
+    """``(gram, context, suffix, n)`` of n-grams that occur at least ``least`` times; only
+    ``(gram, n)`` if they aren't ``linked``."""
+    names = ["bucket", *(["contexts", "suffixes"] if linked else ["grams"]), "amounts"]
+    columns = ["gram", *(["context", "suffix"] if linked else []), "n"]
 
     def added(parts: list[tuple]) -> tuple[np.ndarray, ...]:
-        context, suffix, n = (np.concatenate(x) for x in zip(*parts))
-        context, suffix = context.view(np.uint64), suffix.view(np.uint64)
-        gram = suffix if order == 1 else joined(context, suffix)
+        *found, n = (np.concatenate(x) for x in zip(*parts))
+        found = [x.view(np.uint64) for x in found]
+        gram = joined(*found) if linked and order > 1 else found[-1]
         gram, first, place = np.unique(gram, return_index=True, return_inverse=True)
-        return gram, context[first], suffix[first], np.bincount(place, n).astype(np.int64)
+        return gram, *(x[first] for x in found), np.bincount(place, n).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -77,7 +84,8 @@ def _counts(docs: DataFrame, order: int, least: int, shift: int) -> DataFrame:
                      list_column([n[by[a:to]]], pa.int32())], names=names)
 
         for chunk in chunks(batches):
-            found = grams(chunk, order)[2:]
+            _, gram, *parts = grams(chunk, order)
+            found = parts if linked else [gram]
             held.append((*found, np.ones(len(found[0]), np.int64)))
             size += len(found[0])
             if size >= _COUNTED_TOGETHER:
@@ -91,10 +99,10 @@ def _counts(docs: DataFrame, order: int, least: int, shift: int) -> DataFrame:
 
         def emit() -> Iterator[pa.RecordBatch]:
             *found, n = added(parts)
-            found = [x[n >= least].view(np.int64) for x in (*found, n)]
+            found = [x[n >= least].view(np.int64) for x in (*found[:len(columns) - 1], n)]
             for at in range(0, len(found[0]), 100_000):
                 yield pa.record_batch([pa.array(x[at:at + 100_000]) for x in found],
-                                      names=["gram", "context", "suffix", "n"])
+                                      names=columns)
 
         for batch in batches:
             for i in range(batch.num_rows):
@@ -107,8 +115,9 @@ def _counts(docs: DataFrame, order: int, least: int, shift: int) -> DataFrame:
             yield from emit()
 
     return saved(docs.select("text").mapInArrow(
-        count, "bucket int, contexts array<long>, suffixes array<long>, amounts array<int>").repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(add, "gram long, context long, suffix long, n long"), "counts")
+        count, "bucket int, " + "".join(f"{c} array<long>, " for c in names[1:-1]) + "amounts array<int>")
+        .repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(add, ", ".join(f"{c} long" for c in columns)), "counts")
 
 
 def _bucketed(names: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,8 +129,22 @@ def _bucketed(names: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np
     return order, bucket[begins], begins
 
 
-def _sums(docs: DataFrame, order: int, weights: DataFrame, total: int, shift: int) -> DataFrame:
-    """``(doc_id, n, amount)``: the number of each document's n-grams and their summed weight."""
+def _signs(row: np.ndarray, n: np.ndarray, order: int, longest: int) -> np.ndarray:
+    """How each n-gram's count enters its document's score if none is dropped: 1 for the longest and
+    for a whole text, -1 for those that two of the longest share, else 0."""
+    alone = n[row] == 1
+    if order == longest:
+        return np.ones(len(row), np.int64)
+    if order < longest - 1:
+        return alone.astype(np.int64)
+    inside = (np.diff(row, prepend=-1) == 0) & (np.diff(row, append=-1) == 0)
+    return alone.astype(np.int64) - inside
+
+
+def _sums(docs: DataFrame, order: int, weights: DataFrame, total: int, shift: int,
+          longest: int | None = None) -> DataFrame:
+    """``(doc_id, n, amount)``: the number of each document's n-grams and their summed weight. With
+    ``longest``, weights are logarithms of counts and enter by their signs."""
     often = weights.where(F.col("n") >= max(100.0, total * FREQUENT_SHARE)).select("gram", "weight").toArrow()
     names, at = np.unique(often.column("gram").to_numpy().astype(np.int64).view(np.uint64),
                           return_index=True)
@@ -151,18 +174,25 @@ def _sums(docs: DataFrame, order: int, weights: DataFrame, total: int, shift: in
             ids = chunk.ids()
             home, some = int(ids[0]), np.zeros(len(ids))
             n = np.bincount(doc, minlength=len(ids))
+            sign = np.ones(len(doc), np.int64)
+            if longest:
+                sign = _signs(doc, n, order, longest)
+                doc, gram, sign = (x[sign != 0] for x in (doc, gram, sign))
             if len(known) and len(gram):
                 place = np.minimum(np.searchsorted(known, gram), len(known) - 1)
                 hit = known[place] == gram
-                some = np.bincount(doc[hit], value[place[hit]], len(ids))
-                doc, gram = doc[~hit], gram[~hit]
+                some = np.bincount(doc[hit], value[place[hit]] * sign[hit], len(ids))
+                doc, gram, sign = doc[~hit], gram[~hit], sign[~hit]
+            if longest and order == 1:
+                some = some - math.log(max(total, 1)) * (n if longest == 1 else n > 0)
             yield row(home % (1 << (64 - shift)), 2, home, ids, n, amounts=some)
             by, buckets, begins = _bucketed(gram, shift)
-            doc, gram = doc[by], gram[by]
+            doc, gram, sign = doc[by], gram[by], sign[by]
             for b, a, to in zip(buckets, begins, [*begins[1:], len(gram)]):
                 new = np.flatnonzero(np.diff(doc[a:to], prepend=-1))
-                yield row(b, 1, home, ids[doc[a:to][new]], np.diff(np.append(new, to - a)),
-                          signed(gram[a:to]))
+                # A document's n-grams have one sign, which its size carries.
+                yield row(b, 1, home, ids[doc[a:to][new]],
+                          np.diff(np.append(new, to - a)) * sign[a:to][new], signed(gram[a:to]))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, parts, names, value = None, [], np.zeros(0, np.int64), np.zeros(0)
@@ -185,7 +215,8 @@ def _sums(docs: DataFrame, order: int, weights: DataFrame, total: int, shift: in
                         continue
                     place = np.minimum(np.searchsorted(names, gram), len(names) - 1)
                     each = np.where(names[place] == gram, value[place], 0)
-                    amount = np.add.reduceat(each, np.cumsum(sizes) - sizes)
+                    size = np.abs(sizes)
+                    amount = np.add.reduceat(each, np.cumsum(size) - size) * np.sign(sizes)
                     sizes = np.zeros(len(docs), np.int32)
                 yield pa.record_batch([batch.column("home")[i:i + 1], *(
                     list_column([x], t) for x, t in (
@@ -236,6 +267,16 @@ def backoff_scores(docs: DataFrame, order: int = 2, least: int = 2) -> DataFrame
     shift = 64 - (size // _BUCKET_BYTES).bit_length()
     words, shorter, parts = 0, None, None
     for length in range(1, order + 1):
+        if least <= 1:
+            counts = _counts(docs, length, 2 if length > 1 else 1, shift, linked=False)
+            if length == 1:
+                words = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+            found = saved(_sums(docs, length, counts.withColumn("weight", F.log("n")), words, shift,
+                                order), "sums")
+            discard(counts)
+            found = found.withColumn("n", F.when(F.lit(length == 1), F.col("n")).otherwise(0))
+            parts = found if parts is None else parts.unionByName(found)
+            continue
         table = counts = _counts(docs, length, least if length > 1 else 1, shift)
         if shorter is None:
             words = table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]

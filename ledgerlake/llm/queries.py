@@ -90,5 +90,5 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """How expected each document's words are under the bigram counts of all documents."""
-    return backoff_scores(_table(spark, root, "documents"), order=2, least=2)
+    """How expected each document's words are under the trigram counts of all documents."""
+    return backoff_scores(_table(spark, root, "documents"), order=3, least=1)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlake.llm import packing, personal_data, repeats
+from ledgerlake.llm import packing, personal_data, queries, repeats
 from ledgerlake.llm.decontamination import benchmark_matches, without_benchmark
 from ledgerlake.llm.language_model import backoff_scores
 from ledgerlake.llm.quality import Settings, fit_quality, score_quality
@@ -54,6 +54,22 @@ def test_backoff_scores(make_docs, prose):
     assert backoff_scores(make_docs(["a"]).limit(0)).count() == 0
 
 
+def test_registered_scores_count_every_trigram(spark, make_docs, prose, scratch):
+    texts = ODD + ["a b", "a b c", *(prose(200, k, words=40) for k in range(6))]
+    make_docs(texts).write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = {3: queries.language_model_scores(spark, scratch)}
+    found |= {n: backoff_scores(make_docs(texts), n, 1) for n in (1, 2, 4)}
+    words = [(t or "").encode().lower().split() for t in texts]
+    count = Counter(tuple(x[a:a + n]) for x in words for n in (1, 2, 3, 4) for a in range(len(x) - n + 1))
+    count[()] = sum(map(len, words))
+    for n, scores in found.items():
+        got = {r["doc_id"]: (r["n_words"], r["log_score"]) for r in scores.collect()}
+        for i, x in enumerate(words):
+            ends = [tuple(x[max(0, k - n + 1):k + 1]) for k in range(len(x))]
+            want = sum(math.log(count[g] / count[g[:-1]]) for g in ends)
+            assert got[i] == (len(x), pytest.approx(want))
+
+
 def test_repeated_passages(make_docs, prose):
     shared, r = prose(40, 1), random.Random(4)
     texts = ODD + [f"{prose(r.randrange(30), 10 + k)} {shared[r.randrange(40):]} é {prose(20, 50 + k)}"
