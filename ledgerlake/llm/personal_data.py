@@ -20,9 +20,10 @@ from ledgerlake.llm.byte_text import chunks
 from ledgerlake.llm.storage import saved
 
 KINDS = ("email", "ip", "card", "phone")
-#: Patterns need this many different seeds, and this share of all seeds: so there can be at most
-#: 3 / SEED_SHARE of them.
-LEAST_SEEDS, SEED_SHARE = 5, 1e-5
+#: Patterns need this many different seeds, however large the corpus is.
+LEAST_SEEDS = 5
+#: More patterns than this are joined to the texts' contexts, not sent to every worker.
+MOST_HELD = 500_000
 CONFIDENCE = 0.8
 ROUNDS = 3
 
@@ -96,8 +97,9 @@ def unknown_tokens(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
             yield a, b
 
 
-def learn_patterns(docs: DataFrame) -> list[str]:
-    """Patterns whose instances are personal data, by rounds over the pattern-instance graph."""
+def learn_patterns(docs: DataFrame) -> list[str] | DataFrame:
+    """Patterns whose instances are personal data, by rounds over the pattern-instance graph. More
+    than ``MOST_HELD`` of them stay a table with the column ``pattern``."""
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             rows = set()
@@ -115,10 +117,8 @@ def learn_patterns(docs: DataFrame) -> list[str]:
              .groupBy("pattern", F.xxhash64("instance").alias("instance"))
              .agg(F.max("seed").alias("seed")))
     graph = saved(graph, "patterns")
-    seeds = graph.where("seed").select(F.approx_count_distinct("instance")).first()[0]
-    least = max(LEAST_SEEDS, seeds * SEED_SHARE)
     # Only patterns with enough seeds can ever be chosen; a score never makes more seeds.
-    able = graph.groupBy("pattern").agg(F.count_if("seed").alias("n")).where(F.col("n") >= least)
+    able = graph.groupBy("pattern").agg(F.count_if("seed").alias("n")).where(F.col("n") >= LEAST_SEEDS)
     graph = saved(graph.join(able.select("pattern"), "pattern", "left_semi")
                   .withColumn("belief", F.col("seed").cast("double")), "patterns")
     for _ in range(ROUNDS):
@@ -127,7 +127,28 @@ def learn_patterns(docs: DataFrame) -> list[str]:
             F.when(F.max("seed"), 1.0).otherwise(F.avg("trust")).alias("belief"))
         graph = saved(graph.drop("belief").join(belief, "instance"), "patterns")
     good = graph.groupBy("pattern").agg(F.avg("belief").alias("trust")).where(F.col("trust") >= CONFIDENCE)
-    return sorted(r[0] for r in good.select("pattern").collect())
+    good = saved(good.select("pattern"), "patterns")
+    return good if good.count() > MOST_HELD else sorted(r[0] for r in good.collect())
+
+
+def _with_patterns(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``docs`` with ``_patterns``, those of the table ``patterns`` that stand around unknown tokens
+    of ``text``. Equal texts are looked up once."""
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            rows = [(key, p) for key, text in zip(chunk.rows.column("_key").to_pylist(),
+                                                  chunk.rows.column("text").to_pylist())
+                    for p in {p for a, b in unknown_tokens(text, known_spans(text))
+                              for p in contexts(text, a, b)}]
+            if rows:
+                yield pa.record_batch([pa.array(x) for x in zip(*rows)], names=["_key", "pattern"])
+
+    docs = docs.withColumn("_key", F.sha2("text", 256))
+    found = (docs.where(F.col("text").rlike("[0-9]")).select("_key", "text")
+             .mapInArrow(around, "_key string, pattern string")
+             .join(patterns, "pattern", "left_semi")
+             .groupBy("_key").agg(F.collect_set("pattern").alias("_patterns")))
+    return docs.join(found, "_key", "left").drop("_key")
 
 
 def all_spans(text: str, patterns: frozenset[str]) -> tuple[list[Span], list[Span]]:
@@ -144,16 +165,19 @@ def _written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
 
 
-def personal_spans(docs: DataFrame, patterns: list[str]) -> DataFrame:
+def personal_spans(docs: DataFrame, patterns: list[str] | DataFrame) -> DataFrame:
     """``(doc_id, n_email, n_ip, n_card, n_phone, base, spans)`` for each row of
     ``docs(doc_id, text)``. ``base`` lists the spans of known form and ``spans`` all of them, as
     ``kind:start:end`` joined with commas; positions are characters, end exclusive. Null texts
     count as empty, null ids stay null."""
-    held = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
+    joined = isinstance(patterns, DataFrame)
+    held = docs.sparkSession.sparkContext.broadcast(frozenset([] if joined else patterns))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            found = [all_spans(t, held.value) for t in chunk.rows.column("text").to_pylist()]
+            texts = chunk.rows.column("text").to_pylist()
+            own = chunk.rows.column("_patterns").to_pylist() if joined else [held.value] * len(texts)
+            found = [all_spans(t, frozenset(p or ())) for t, p in zip(texts, own)]
             yield pa.record_batch(
                 [chunk.rows.column("doc_id"),
                  *(pa.array([sum(s[2] == kind for s in base) for base, _ in found], pa.int64())
@@ -161,28 +185,33 @@ def personal_spans(docs: DataFrame, patterns: list[str]) -> DataFrame:
                  *(pa.array([_written(f[i]) for f in found], pa.string()) for i in (0, 1))],
                 names=["doc_id", *(f"n_{kind}" for kind in KINDS), "base", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    return (_with_patterns(docs, patterns) if joined else docs).mapInArrow(
         find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
               "base string, spans string")
 
 
-def redacted(docs: DataFrame, patterns: list[str]) -> DataFrame:
+def redacted(docs: DataFrame, patterns: list[str] | DataFrame) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind, as ``<email>``.
     Overlapping spans are replaced together under the first one's kind. Null texts stay null."""
-    held = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
+    joined = isinstance(patterns, DataFrame)
+    held = docs.sparkSession.sparkContext.broadcast(frozenset([] if joined else patterns))
 
-    def mask(text: str) -> str:
+    def mask(text: str, own: frozenset[str]) -> str:
         out, at = [], 0
-        for a, b, kind in all_spans(text, held.value)[1]:
+        for a, b, kind in all_spans(text, own)[1]:
             if a >= at:
                 out += [text[at:a], f"<{kind}>"]
             at = max(at, b)
         return "".join(out) + text[at:] if out else text
 
     @F.arrow_udf("string")
-    def masked(texts: pa.Array) -> pa.Array:
-        return pa.array([t and mask(t) for t in texts.to_pylist()], pa.string())
-
-    return docs.withColumn("text", F.when(F.col("text").rlike("[0-9@]"), masked("text"))
-                           .otherwise(F.col("text")))
+    def masked(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+        return pa.array([t and mask(t, frozenset(p or ()) if joined else held.value)
+                         for t, p in zip(texts.to_pylist(), patterns.to_pylist())], pa.string())
+
+    found = _with_patterns(docs, patterns) if joined else docs.withColumn(
+        "_patterns", F.lit(None).cast("array<string>"))
+    return found.withColumn("text", F.when(F.col("text").rlike("[0-9@]"), masked("text", "_patterns"))
+                            .otherwise(F.col("text"))).drop("_patterns")

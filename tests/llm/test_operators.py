@@ -183,6 +183,24 @@ def test_contexts_of_known_data_find_unknown_identifiers(make_docs):
     assert personal_data.learn_patterns(docs.limit(0)) == []
 
 
+def test_patterns_stay_in_larger_corpora_and_can_be_joined(spark, make_docs, monkeypatch):
+    # Made-up addresses and a member code; the many seeds elsewhere must not cost it its pattern.
+    texts = [f"account holder user{k}@mail.example.com since then" for k in range(5)]
+    texts += ["account holder QX-77-4410 since then", *ODD]
+    many = " ".join(f"u{k}@x.example" for k in range(600_000))
+    docs = make_docs(texts + [many[a:a + 100_000] for a in range(0, len(many), 100_000)])
+    patterns = personal_data.learn_patterns(docs)
+    assert "account holder _" in patterns
+    monkeypatch.setattr(personal_data, "MOST_HELD", 0)
+    table, docs = personal_data.learn_patterns(docs), make_docs(texts)
+    assert sorted(r[0] for r in table.collect()) == patterns
+    for found in (personal_data.personal_spans, personal_data.redacted):
+        assert sorted(map(str, found(docs, table).collect())) == sorted(
+            map(str, found(docs, patterns).collect()))
+    masked = {r["doc_id"]: r["text"] for r in personal_data.redacted(docs, table).collect()}
+    assert masked[5] == "account holder <identifier> since then"
+
+
 def test_known_forms():
     text = "a@b.c 1.2.3.4 999.1.1.1 or 4111 1111 1111 1111 +1 (269) 555-2186 +12 x@y"
     assert personal_data.known_spans(text) == [
