@@ -7,7 +7,8 @@ all windows of 50 bytes that it is least in, is the only text that can repeat wi
 2. The neighbourhoods of the kept anchors are cut out of the texts and sorted by anchor.
 3. Tasks build an enhanced suffix array over runs of neighbourhoods. A stack scan of its common
    prefixes gives the tree of intervals; an interval whose occurrences differ in the byte before
-   them is a maximal repeat, reported with all its occurrences.
+   them is a maximal repeat, reported with all its occurrences. Anchors with too much different text
+   around them for one array have their windows of 50 bytes compared as rows of a table.
 4. In each maximal repeat, every occurrence outside the smallest document is removed.
 
 Documents with equal texts take part once.
@@ -29,7 +30,7 @@ from ledgerlake.llm.storage import saved
 LENGTH, ANCHOR = 50, 20
 #: Longest neighbourhood: windows on both sides of an anchor.
 REACH = 2 * LENGTH - ANCHOR
-#: Bytes of neighbourhoods in one suffix array; those of one anchor stay together.
+#: Bytes of neighbourhoods in one suffix array. Those of one anchor stay together, or aren't put in one.
 ARRAY_BYTES = 1 << 20
 #: Enough for a place in a chunk and its margin.
 _PLACE_BITS = np.uint64(22)
@@ -163,13 +164,15 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removed ranges, from neighbourhoods sorted by anchor, bytes and document.
 
     A neighbourhood equal to a smaller document's is removed whole, at once. So only different
-    neighbourhoods are held, however many documents share a passage.
+    neighbourhoods are held, however many documents share a passage. If an anchor has more of them
+    than an array takes, they are returned with their bytes in ``near``, to be compared elsewhere.
     """
-    names = ["doc_id", "start", "end"]
+    names = ["doc_id", "start", "end", "near"]
     texts: list[bytes] = []
     docs: list[int] = []
     starts: list[int] = []
     size, now, first = 0, None, (None, None, None)
+    begin, own = 0, 0  # where the anchor's neighbourhoods begin in the lists, and their bytes
 
     def searched() -> pa.RecordBatch:
         doc, at = np.array(docs), np.array(starts)
@@ -178,30 +181,53 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             late = doc[of] > doc[of].min()
             begin = at[of[late]] + start[late]
             found.append(np.stack([doc[of[late]], begin, begin + length], 1))
-        return pa.record_batch([pa.array(x) for x in np.concatenate(found).T], names=names)
+        found = np.concatenate(found)
+        return pa.record_batch([*(pa.array(x) for x in found.T), pa.nulls(len(found), pa.binary())],
+                               names=names)
 
     for batch in batches:
         whole = []
         for anchor, near, doc, start in zip(*(batch.column(i).to_pylist() for i in range(4))):
             if (anchor, near) == first[:2]:
                 if doc > first[2]:
-                    whole.append((doc, start, start + len(near)))
+                    whole.append((doc, start, start + len(near), None))
                     continue
             else:
-                if anchor != now and size > ARRAY_BYTES:
-                    yield searched()
-                    texts, docs, starts, size = [], [], [], 0
+                if anchor != now:
+                    if size > ARRAY_BYTES:
+                        yield searched()
+                        texts, docs, starts, size = [], [], [], 0
+                    begin, own = len(texts), 0
                 now, first = anchor, (anchor, near, doc)
+            own += len(near)
+            if own > ARRAY_BYTES:
+                whole += [(d, s, s + len(t), t) for d, s, t in zip(
+                    [*docs[begin:], doc], [*starts[begin:], start], [*texts[begin:], near])]
+                size -= sum(map(len, texts[begin:]))
+                del texts[begin:], docs[begin:], starts[begin:]
+                continue
             texts.append(near)
             docs.append(doc)
             starts.append(start)
             size += len(near)
         if whole:
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*whole)], names=names)
+            *places, near = zip(*whole)
+            yield pa.record_batch([*(pa.array(x, pa.int64()) for x in places),
+                                   pa.array(near, pa.binary())], names=names)
     if texts:
         yield searched()
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of 50 bytes in the neighbourhoods that ``_search`` returned."""
+    for batch in batches:
+        rows = [(near[k:k + LENGTH], doc, start + k)
+                for doc, start, near in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "near")))
+                for k in range(len(near) - LENGTH + 1)]
+        if rows:
+            yield pa.record_batch([pa.array(x) for x in zip(*rows)], names=["near", "doc_id", "start"])
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Ranges as the fewest ``(start, end)`` rows; those that touch become one."""
     order = np.argsort(starts, kind="stable")
@@ -219,11 +245,18 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                    .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
                    .mapInArrow(_in_two_documents, rows), "anchors")
     lists = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("x"))
-    return (docs.join(lists.select("doc_id", F.col("x.anchor").alias("anchors"),
-                                   F.col("x.place").alias("places")), "doc_id")
-            .mapInArrow(_cut_out, "anchor long, near binary, doc_id long, start long")
-            .repartition("anchor").sortWithinPartitions("anchor", "near", "doc_id")
-            .mapInArrow(_search, "doc_id long, start long, end long"))
+    found = saved(docs.join(lists.select("doc_id", F.col("x.anchor").alias("anchors"),
+                                         F.col("x.place").alias("places")), "doc_id")
+                  .mapInArrow(_cut_out, "anchor long, near binary, doc_id long, start long")
+                  .repartition("anchor").sortWithinPartitions("anchor", "near", "doc_id")
+                  .mapInArrow(_search, "doc_id long, start long, end long, near binary"), "ranges")
+    ranges, left = found.where("near is null").drop("near"), found.where("near is not null")
+    if left.isEmpty():
+        return ranges
+    windows = left.mapInArrow(_windows, "near binary, doc_id long, start long")
+    least = windows.groupBy("near").agg(F.min("doc_id").alias("least"))
+    return ranges.unionByName(windows.join(least, "near").where("doc_id > least").select(
+        "doc_id", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -238,8 +271,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     same = saved(docs.select("doc_id", F.sha2("text", 256).alias("same")), "texts")
     least = same.groupBy("same").agg(F.min("doc_id").alias("least"))
     single = docs.join(least.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
-    ranges = saved(repeated_ranges(single), "ranges")
-    lists = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("x"))
+    lists = repeated_ranges(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("x"))
     marks = (same.join(least, "same").where("least < doc_id").select("doc_id").distinct()
              .select("doc_id", F.lit(True).alias("copy"), F.array().cast("array<long>").alias("starts"),
                      F.array().cast("array<long>").alias("ends"))

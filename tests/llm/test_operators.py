@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,6 +86,27 @@ def test_repeated_passages(make_docs, prose):
     assert repeats.without_repeats(make_docs(["a"]).limit(0)).count() == 0
 
 
+def test_phrase_with_different_text_around_it(make_docs, monkeypatch):
+    r, phrase = random.Random(3), "a phrase of fewer than fifty bytes, everywhere"
+    texts = [f"{r.getrandbits(160):040x}{phrase}{r.getrandbits(4):x}{r.getrandbits(4):x}"
+             f"{r.getrandbits(12):03x}{r.getrandbits(160):040x}" for _ in range(30_000)]
+    held = []
+    search = repeats.maximal_repeats
+    monkeypatch.setattr(repeats, "maximal_repeats", lambda t: held.append(sum(map(len, t))) or search(t))
+    near = sorted(t[10:90].encode() for t in texts)
+    rows = pa.record_batch([pa.array([1] * len(near)), pa.array(near), pa.array(range(len(near))),
+                            pa.array([10] * len(near))], names=["anchor", "near", "doc_id", "start"])
+    assert sum(b.num_rows for b in repeats._search(iter([rows]))) == len(near)
+    assert max(held, default=0) <= 2 * repeats.ARRAY_BYTES
+    got = {x["doc_id"]: bytes(x["kept"]) for x in repeats.without_repeats(make_docs(texts)).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        windows = [text[k:k + 50].encode() for k in range(len(text) - 49)]
+        gone = {k + j for k, w in enumerate(windows) if w in seen for j in range(50)}
+        seen.update(windows)
+        assert got[i] == bytes(b for k, b in enumerate(text.encode()) if k not in gone)
+
+
 def test_quality_on_held_out_documents(spark, make_docs, prose):
     texts = [prose(60, k) if k % 2 else prose(20, k).upper() + " $$$" * 20 for k in range(400)] + ODD
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
