@@ -1,11 +1,12 @@
 """Document quality from random-indexing word vectors and a small neural network.
 
 A word's vector sums the fixed random index vectors of the words around it, so words used alike
-have like vectors. A document is the mean of its words' vectors, beside the mean of random vectors
+have like vectors. Words and their neighbours are counted over all documents; a word too rare for
+the table of vectors has its own index vector instead. A document is the mean of its words' vectors, beside the mean of random vectors
 for the words' shapes (capitals, punctuation, repetition). Two dense layers turn that into a
 logit, and a temperature fitted on rows kept from training makes its sigmoid a probability.
 
-Only the fit reads a sample: up to ``Settings.sample_docs`` labelled documents, chosen by a hash of
+Only the network and the temperature are fitted on a sample: up to ``Settings.sample_docs`` labelled documents, chosen by a hash of
 their ids. Scores cover every document and its whole text.
 """
 
@@ -28,6 +29,10 @@ for _kind, _bytes in enumerate((b"0123456789", b".,;:?!'\"()", range(65, 91), ra
     _LETTERS[list(_bytes)] = _kind
 
 
+#: Words whose vectors are summed in one row.
+_BLOCK = 64
+
+
 @dataclass(frozen=True)
 class Settings:
     sample_docs: int = 20_000
@@ -59,13 +64,18 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(x) / self.temperature, -30, 30)))
 
 
+def _entries(hashes: np.ndarray, dims: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Place and sign of each of the four entries of the hashes' index vectors."""
+    for k in range(4):
+        x = mix(hashes + np.uint64(k + 1))
+        yield (x % np.uint64(dims)).astype(np.int64), np.where(x >> np.uint64(63), 1, -1)
+
+
 def index_vectors(hashes: np.ndarray, dims: int) -> np.ndarray:
     """Sparse random vectors that depend on the hash alone: four entries of 1 or -1."""
     out = np.zeros((len(hashes), dims), np.float32)
-    for k in range(4):
-        x = mix(hashes + np.uint64(k + 1))
-        np.add.at(out, (np.arange(len(hashes)), (x % np.uint64(dims)).astype(np.int64)),
-                  np.where(x >> np.uint64(63), 1, -1))
+    for at, sign in _entries(hashes, dims):
+        np.add.at(out, (np.arange(len(hashes)), at), sign)
     return out
 
 
@@ -96,48 +106,62 @@ def _features(chunk: Chunk, words: np.ndarray, vectors: np.ndarray,
     if len(rows):
         begins = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
         n = np.diff(np.append(begins, len(rows)))[:, None]
-        place = _places(hashes, words)
+        place, dims = _places(hashes, words), vectors.shape[1]
+        total = np.add.reduceat(vectors[place], begins).astype(np.float64)
+        rare = place == len(words)
+        to = np.repeat(np.arange(len(begins)) * dims, n[:, 0])[rare]
+        for at, sign in _entries(hashes[rare], dims):  # four entries of a half have unit length
+            total += np.bincount(to + at, sign / 2, total.size).reshape(total.shape)
         out[rows[begins]] = np.concatenate(
-            [np.add.reduceat(vectors[place], begins) / n, np.add.reduceat(shapes[shape], begins) / n], 1)
+            [total / n, np.add.reduceat(shapes[shape], begins) / n], 1)
     return out
 
 
-def _vocabulary(sample: DataFrame, size: int) -> np.ndarray:
+def _vocabulary(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words, n = np.unique(_words(chunk)[0], return_counts=True)
             yield pa.record_batch([pa.array(signed(words)), pa.array(n)], names=["word", "n"])
 
-    rows = (sample.select("text").mapInArrow(count, "word long, n long").groupBy("word")
+    rows = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word")
             .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).toArrow())
     return np.sort(rows.column("word").to_numpy().astype(np.int64).view(np.uint64))
 
 
-def _word_vectors(sample: DataFrame, words: np.ndarray, dims: int) -> np.ndarray:
-    """Sums of the index vectors of the words up to two places away, to unit length. The last
-    row, for all other words, is zero."""
-    index = np.concatenate([index_vectors(words, dims), np.zeros((1, dims), np.float32)])
-
+def _word_vectors(docs: DataFrame, words: np.ndarray, dims: int) -> np.ndarray:
+    """Sums of the index vectors of all words up to two places away, to unit length. The last
+    row, for words outside ``words``, is zero."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(index)
+        total = np.zeros((len(words) + 1) * dims)
         for chunk in chunks(batches):
             hashes, _, rows = _words(chunk)
-            place = _places(hashes, words)
+            place, entries = _places(hashes, words) * dims, list(_entries(hashes, dims))
             for gap in (1, 2):
-                near = rows[gap:] == rows[:-gap]
-                a, b = place[:-gap][near], place[gap:][near]
-                for to, of in ((a, b), (b, a)):
-                    order = np.argsort(to, kind="stable")
-                    to, of = to[order], of[order]
-                    begins = np.flatnonzero(np.diff(to, prepend=-1))
-                    if len(begins):
-                        total[to[begins]] += np.add.reduceat(index[of], begins)
-        yield pa.record_batch([pa.array([total.tobytes()])], names=["sums"])
-
-    total = sum((np.frombuffer(r[0], np.float32).reshape(index.shape) for r in
-                 sample.select("text").repartition(8).mapInArrow(add, "sums binary").collect()),
-                np.zeros_like(index))
-    total[-1] = 0
+                left = np.flatnonzero(rows[gap:] == rows[:-gap])
+                for to, of in ((left, left + gap), (left + gap, left)):
+                    for at, sign in entries:
+                        total += np.bincount(place[to] + at[of], sign[of], len(total))
+        for block in range(0, len(words), _BLOCK):
+            part = total[block * dims:min(block + _BLOCK, len(words)) * dims].astype(np.int64)
+            if part.any():
+                yield pa.record_batch([pa.array([block]), pa.array([part.tobytes()])],
+                                      names=["block", "sums"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, part in zip(*(batch.column(c).to_pylist() for c in ("block", "sums"))):
+                total[block] = total.get(block, 0) + np.frombuffer(part, np.int64)
+        if total:
+            yield pa.record_batch([pa.array(total), pa.array([x.tobytes() for x in total.values()])],
+                                  names=["block", "sums"])
+
+    schema = "block long, sums binary"
+    total = np.zeros((len(words) + 1, dims), np.float32)
+    for block, part in (docs.select("text").mapInArrow(add, schema).repartition("block")
+                        .mapInArrow(merge, schema).collect()):
+        part = np.frombuffer(part, np.int64).reshape(-1, dims)
+        total[block:block + len(part)] = part
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
 
 
@@ -176,9 +200,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setting
     chosen = (labels.where("doc_id is not null and quality in (0, 1)")
               .groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample_docs))
-    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = _vocabulary(sample, settings.vocabulary)
-    vectors = _word_vectors(sample, words, settings.word_dims)
+    docs = docs.where("text is not null").select("doc_id", "text")
+    sample = docs.join(F.broadcast(chosen), "doc_id")
+    words = _vocabulary(docs, settings.vocabulary)
+    vectors = _word_vectors(docs, words, settings.word_dims)
     shapes = index_vectors(np.arange(1024, dtype=np.uint64) * np.uint64(977), settings.shape_dims)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

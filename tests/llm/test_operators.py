@@ -14,9 +14,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import packing, personal_data, queries, repeats
+from ledgerlake.llm.byte_text import chunks, word_hashes
 from ledgerlake.llm.decontamination import benchmark_matches, without_benchmark
 from ledgerlake.llm.language_model import backoff_scores
-from ledgerlake.llm.quality import Settings, fit_quality, score_quality
+from ledgerlake.llm.quality import Settings, fit_quality, index_vectors, score_quality
 from ledgerlake.llm.sharding import write_shards
 from ledgerlake.llm.token_files import read_token_files, token_index, write_token_files
 from ledgerlake.llm.tokens import WordTokenizer, tokenizer_json
@@ -119,6 +120,19 @@ def test_quality_on_held_out_documents(spark, make_docs, prose):
     assert {r["score"] for r in score_quality(docs, empty).collect()} == {0.5}
 
 
+def test_every_word_of_the_corpus_has_a_vector(spark, make_docs, prose):
+    texts = [prose(60, k, words=20) for k in range(40)] + ["common beside neighbour"] * 500 + ["zebra", "cobra"]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    docs = make_docs(texts)
+    model = fit_quality(docs, labels, Settings(vocabulary=23, epochs=2))
+    chunk = next(chunks(iter([pa.record_batch([pa.array(["common beside neighbour"])], names=["text"])])))
+    common, *near = word_hashes(chunk)[0]
+    want = index_vectors(np.array(near), 64).sum(0)
+    assert model.word_vectors[:-1][model.words == common][0] == pytest.approx(want / np.linalg.norm(want))
+    scores = {r["doc_id"]: r["score"] for r in score_quality(docs, model).collect()}
+    assert scores[540] != scores[541]
+
+
 def test_benchmark_passages_with_edits(spark, make_docs, prose):
     item = prose(40, 1)
     near = item.replace("w1", "W1", 1)[:100] + "?" + item[101:]
