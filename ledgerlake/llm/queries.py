@@ -9,6 +9,7 @@ from ledgerlake.llm.decontamination import benchmark_matches
 from ledgerlake.llm.jaccard_join import jaccard_groups
 from ledgerlake.llm.language_model import backoff_scores
 from ledgerlake.llm.packing import packed_sequences
+from ledgerlake.llm.periodic_runs import collapsed_runs
 from ledgerlake.llm.personal_data import learn_patterns, personal_spans
 from ledgerlake.llm.quality import fit_quality, score_quality
 from ledgerlake.llm.repeats import without_repeats
@@ -92,3 +93,18 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How expected each document's words are under the trigram counts of all documents."""
     return backoff_scores(_table(spark, root, "documents"), order=3, least=1)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself in place, its longest run, and digests of all runs
+    and of the text that is left when each run's first period stays."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("size"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = collapsed_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.size")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("1000 * -longest.size div longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
