@@ -90,9 +90,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                + (ends - starts).astype(np.uint64))
 
 
-def word_spans(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every run of non-space bytes; words never cross rows."""
-    inside = ~SPACES[chunk.data]
+def word_spans(chunk: Chunk, apart: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every run of bytes that ``apart`` doesn't mark, spaces unless given;
+    words never cross rows."""
+    inside = ~apart[chunk.data]
     edge = np.zeros(len(inside) + 1, bool)
     edge[chunk.offsets] = True
     first, last = inside.copy(), inside.copy()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.decontamination import benchmark_matches
 from ledgerlake.llm.jaccard_join import jaccard_groups
 from ledgerlake.llm.language_model import backoff_scores
+from ledgerlake.llm.lexical_search import ranked_documents
 from ledgerlake.llm.packing import packed_sequences
 from ledgerlake.llm.periodic_runs import collapsed_runs
 from ledgerlake.llm.personal_data import learn_patterns, personal_spans
@@ -95,6 +96,11 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return backoff_scores(_table(spark, root, "documents"), order=3, least=1)
 
 
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), 50)
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """How often each document repeats itself in place, its longest run, and digests of all runs
     and of the text that is left when each run's first period stays."""
