@@ -13,6 +13,7 @@ from ledgerlake.llm.packing import packed_sequences
 from ledgerlake.llm.periodic_runs import collapsed_runs
 from ledgerlake.llm.personal_data import learn_patterns, personal_spans
 from ledgerlake.llm.quality import fit_quality, score_quality
+from ledgerlake.llm.repeated_phrases import without_repeated_phrases
 from ledgerlake.llm.repeats import without_repeats
 from ledgerlake.llm.sharding import write_shards
 from ledgerlake.llm.storage import shared_path
@@ -101,6 +102,14 @@ def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     return ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), 50)
 
 
+def phrase_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without phrases of 35 words that stand anywhere else too."""
+    found = without_repeated_phrases(_table(spark, root, "documents"))
+    signed = F.transform("removed", lambda at, i: F.when(i % 2 == 0, -at).otherwise(at))
+    return found.select("doc_id", "n_words", F.aggregate(signed, F.lit(0).cast("long"), lambda a, b: a + b)
+                        .alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """How often each document repeats itself in place, its longest run, and digests of all runs
     and of the text that is left when each run's first period stays."""
