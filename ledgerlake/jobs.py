@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the landed tables below ``root`` and returns a DataFrame.
 
 Every function takes ``(spark, root)`` where ``root`` is the folder holding one Parquet
-file per landed table. The result is lazy; writing or collecting it is the caller's
-choice. Parameters of parameterised jobs have stated defaults and can be overridden.
+file per landed table. Ingests, exports and streams write their tables before they return; other
+results are lazy. Parameters of parameterised jobs have stated defaults and can be overridden.
 """
 
 from __future__ import annotations
@@ -151,6 +151,23 @@ def quotes_wide(spark: SparkSession, root: str) -> DataFrame:
     return prices.quotes_wide(asset_history(spark, root))
 
 
+def _wide_answer(spark: SparkSession, name: str, rows: DataFrame, headers: DataFrame, key: str,
+                 output: str | None) -> DataFrame:
+    """Store wide rows, export them with each request's own columns, and return the stored rows."""
+    target = output or _run_folder(spark, name)
+    table = store(rows, f"{target}/rows")
+    csv_files.write_wide_csv(table, headers, f"{target}/csv", key)
+    return table
+
+
+def quotes_wide_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each asset_history request's quotes by date, exported with columns such as 'Close ABCD'."""
+    asked = prices.asset_requests(_read(spark, root, "requests")).select(
+        "request_id", prices.quote_headers().alias("headers"))
+    return _wide_answer(spark, "quotes_wide_table", prices.quotes_by_date(asset_history(spark, root)), asked,
+                        "trade_date", output)
+
+
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return prices.preview_rows(_stock_rows(spark, root), n)
 
@@ -388,6 +405,14 @@ def indicator_wide(spark: SparkSession, root: str) -> DataFrame:
                                 _read(spark, root, "macro_indicators"))
 
 
+def indicator_wide_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each macro request's values by country, exported with one column per requested year."""
+    requests = _read(spark, root, "requests")
+    asked = macro.macro_requests(requests).select("request_id", macro.year_headers().alias("headers"))
+    rows = macro.indicators_by_country(requests, _read(spark, root, "macro_indicators"))
+    return _wide_answer(spark, "indicator_wide_table", rows, asked, "country", output)
+
+
 def flatten_papers(spark: SparkSession, root: str) -> DataFrame:
     return papers.flatten_papers(_read(spark, root, "papers"))
 
@@ -442,17 +467,10 @@ def yield_curve(spark: SparkSession, root: str) -> DataFrame:
 def request_status(spark: SparkSession, root: str) -> DataFrame:
     """Audit every logged request: ok, invalid or no_data, with its result's size."""
     req = _read(spark, root, "requests")
-    current = _bars(spark, root)
     finance = _finance_rows(spark, root)  # a notice is an answer of one row
     results = {
-        "stock_history": prices.stock_history(req, current),
-        "compare_assets": prices.stock_history_rows(req, current, tool="compare_assets")
-        .select(*prices.BAR_OUT),
-        "asset_history": prices.asset_history(req, current),
         "bond_issue": _lookup_rows(spark, root).where(F.col("status") == "ok"),
-        "bond_daily": prices.bond_daily(req, current),
         "cb_overview": cb_overview(spark, root),
-        "cb_daily": prices.cb_daily(req, current),
         "cb_minute": cb_minute(spark, root),
         "issuer_finance": finance,
         "indicator_series": indicator_series(spark, root),
@@ -460,7 +478,8 @@ def request_status(spark: SparkSession, root: str) -> DataFrame:
                          search_papers_by_relevance(spark, root)],
         "resolve_name": resolve_stock_codes(spark, root),
     }
-    return audit.request_status(req, results, shared={"cb_terms": cb_terms(spark, root)})
+    return audit.request_status(req, results, shared={"cb_terms": cb_terms(spark, root)},
+                                counted=prices.answered_bars(req, _bars(spark, root)))
 
 
 # Streams, incremental merges and files ----------------------------------------------------

@@ -10,6 +10,8 @@ bars may be passed instead of landings: collapsing them again changes no price.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,20 +115,49 @@ def resolve_periods(requests: DataFrame) -> DataFrame:
         "source")
 
 
+def asset_requests(requests: DataFrame) -> DataFrame:
+    """Valid asset_history requests with their cleaned symbol, feed and dates."""
+    return (rq.resolved_periods(requests).where(F.col("ticker").isNotNull())
+            .withColumns({
+                "symbol": codes.us_symbol(F.col("ticker")),
+                "feed": F.when(F.coalesce(F.col("use_alternate"), F.lit(False)),
+                               F.lit("alternate")).otherwise(F.lit("primary")),
+            }).select("request_id", "symbol", "feed", "start", "end"))
+
+
 def asset_history(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Raw bars of the chosen feed over an explicit range or a look-back period."""
-    req = (rq.resolved_periods(requests).where(F.col("ticker").isNotNull())
-           .withColumns({
-               "symbol": codes.us_symbol(F.col("ticker")),
-               "feed": F.when(F.coalesce(F.col("use_alternate"), F.lit(False)),
-                              F.lit("alternate")).otherwise(F.lit("primary")),
-           }).select("request_id", "symbol", "feed", "start", "end"))
+    req = asset_requests(requests)
     bars = requested_current(landed, req, ["feed", "symbol"]).select(
         "symbol", "feed", "trade_date", *PRICES, "volume")
     j = join_in_range(req, bars, ["feed", "symbol"], "trade_date")
     return j.select("request_id", "symbol", "feed", "trade_date", *PRICES, "volume")
 
 
+def answered_bars(requests: DataFrame, landed: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """``(request_id, n_rows, width)`` of all requests that daily bars answer, and each tool's width.
+
+    The tools differ in the bars they take and in what they do with prices, but not in how bars are
+    found. So their requests are put together, landings are collapsed once, and joined once.
+    """
+    widths = {tool: len(BAR_OUT) - 1 for tool in ("stock_history", "compare_assets", "bond_daily", "cb_daily")}
+    widths["asset_history"] = len(BAR_OUT)  # it names the feed too
+    any_market = [F.lit("primary").alias("feed"), F.lit(None).cast("string").alias("asked_market")]
+    tagged = [rq.price_requests(requests, tool).select(
+        "request_id", "symbol", "start", "end", F.lit("primary").alias("feed"),
+        F.col("market").alias("asked_market"), F.lit(widths[tool]).alias("width"))
+        for tool in ("stock_history", "compare_assets")]
+    tagged += [req.select("request_id", "symbol", "start", "end", *any_market, F.lit(widths[tool]).alias("width"))
+               for tool, req in (("bond_daily", bond_requests(requests)), ("cb_daily", cb_daily_requests(requests)))]
+    tagged.append(asset_requests(requests).withColumns(
+        {"asked_market": F.lit(None).cast("string"), "width": F.lit(widths["asset_history"])}))
+    asked = reduce(DataFrame.unionByName, tagged)
+    bars = requested_current(landed, asked, ["feed", "symbol"]).select("feed", "symbol", "market", "trade_date")
+    found = join_in_range(asked, bars, ["feed", "symbol"], "trade_date").where(
+        F.col("asked_market").isNull() | (F.col("asked_market") == F.col("market")))
+    return found.groupBy("request_id").agg(F.count("*").alias("n_rows"), F.max("width").alias("width")), widths
+
+
 QUOTE_FIELDS = ["Open", "High", "Low", "Close", "Volume"]
 
 
@@ -142,6 +173,17 @@ def quotes_wide(history: DataFrame) -> DataFrame:
             .select("request_id", "trade_date", "header", "value"))
 
 
+def quote_headers(symbol: str = "symbol") -> Column:
+    """The five column names of a symbol's wide table, such as 'Close ABCD'."""
+    return F.array(*[F.concat(F.lit(f + " "), F.col(symbol)) for f in QUOTE_FIELDS])
+
+
+def quotes_by_date(history: DataFrame) -> DataFrame:
+    """Asset history as rows of each request's wide table, with the names of its columns."""
+    return history.select("request_id", "trade_date", quote_headers().alias("headers"),
+                          F.array(*[F.col(f.lower()) for f in QUOTE_FIELDS]).alias("values"))
+
+
 def quotes_wide_table(cells: DataFrame, request_id: int) -> DataFrame:
     """The wide table of one request: one row per date, one column per header."""
     one = cells.where(F.col("request_id") == request_id)
@@ -174,10 +216,13 @@ def primary_bars_in_range(req: DataFrame, landed: DataFrame) -> DataFrame:
     return join_in_range(req, bars, ["symbol"], "trade_date").select(*BAR_OUT)
 
 
+def bond_requests(requests: DataFrame) -> DataFrame:
+    return _dated_symbol_requests(requests, "bond_daily", codes.bond_symbol(F.col("symbol")))
+
+
 def bond_daily(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Daily bars of exchange-traded bonds (sh/sz symbols) in each request's range."""
-    req = _dated_symbol_requests(requests, "bond_daily", codes.bond_symbol(F.col("symbol")))
-    return primary_bars_in_range(req, landed)
+    return primary_bars_in_range(bond_requests(requests), landed)
 
 
 def cb_daily_requests(requests: DataFrame) -> DataFrame:

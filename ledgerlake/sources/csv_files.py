@@ -54,6 +54,33 @@ def write_table_csv(df: DataFrame, path: str, order: list[str]) -> None:
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def csv_field(text: Column) -> Column:
+    """One value as it stands in a CSV line: NULL is empty, quotes are doubled where needed."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
+def write_wide_csv(rows: DataFrame, headers: DataFrame, path: str, key: str, by: str = "request_id") -> None:
+    """Write tables whose columns differ as CSV under ``path``, one ``by=<value>`` folder each.
+
+    ``headers`` has ``by`` and ``headers``, the names of each table's value columns. ``rows`` has
+    ``by``, ``key`` and ``values`` in the same order; ``key`` is the first column of every table.
+    A table without rows gets a file with its header alone. Earlier output under ``path`` is
+    replaced. A table is one file, sorted by ``key``; different tables are written in parallel.
+    """
+    def line(first: Column, rest: str) -> Column:
+        fields = F.transform(rest, lambda v: csv_field(v.cast("string")))
+        return F.array_join(F.concat(F.array(first), fields), ",").alias("line")
+
+    head = headers.select(by, F.lit(None).cast(rows.schema[key].dataType).alias(key), F.lit(0).alias("part"),
+                          line(F.lit(BOM + key), "headers"))
+    body = rows.select(by, key, F.lit(1).alias("part"),
+                       line(csv_field(F.col(key).cast("string")), "values"))
+    (head.unionByName(body).repartition(by).sortWithinPartitions(by, "part", key).select(by, "line")
+     .write.mode("overwrite").partitionBy(by).option("lineSep", "\n").format("text")
+     .save(path))
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str],
                   by: str = "request_id") -> DataFrame:
     """Read an export back with every value as text and the request id from its folder."""

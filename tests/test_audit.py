@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators import audit, prices
+from ledgerlake.sources.tables import read_table
 from tests import build
 
 
@@ -55,3 +56,19 @@ def test_reasons_on_built_requests(spark):
         7: ("invalid", "unknown_report_type"), 8: ("invalid", "unknown_tool"),
         9: ("ok", None),
     }
+
+
+def test_shared_count_equals_each_tools_rows(spark, data_dir):
+    root = f"{data_dir}/odd"
+    req, bars = read_table(spark, root, "requests"), read_table(spark, root, "daily_bars")
+    counts, widths = prices.answered_bars(req, bars)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "landed_at" in line]) == 1
+    got = {r["request_id"]: (r["n_rows"], r["width"]) for r in counts.collect()}
+    results = {"stock_history": prices.stock_history(req, bars), "bond_daily": prices.bond_daily(req, bars),
+               "compare_assets": prices.stock_history_rows(req, bars, "compare_assets").select(*prices.BAR_OUT),
+               "asset_history": prices.asset_history(req, bars), "cb_daily": prices.cb_daily(req, bars)}
+    assert widths == {tool: len(df.columns) - 1 for tool, df in results.items()}
+    want = {r["request_id"]: (r["count"], widths[tool]) for tool, df in results.items()
+            for r in df.groupBy("request_id").count().collect()}
+    assert got == want and want

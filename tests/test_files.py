@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import glob
 import os
+import re
 
 import pytest
 
+from ledgerlake import jobs
 from ledgerlake.sources import csv_files
 
 
@@ -91,3 +94,35 @@ def test_labels_keep_signs_and_escapes(spark, scratch):
     rows.write.mode("overwrite").partitionBy("label").option("header", True).csv(scratch)
     got = {r["label"]: r["close"] for r in csv_files.read_price_csv(spark, scratch).collect()}
     assert got == {"A+B": 1.0, "C:D": 2.0, "5%41": 3.0}
+
+
+def test_wide_tables_have_their_own_columns(spark, scratch):
+    headers = spark.createDataFrame([(1, ["Open A", 'Close "A", x']), (2, ["YR2020"]), (3, ["empty"])],
+                                    "request_id bigint, headers array<string>")
+    rows = spark.createDataFrame(
+        [(1, "2024-01-03", [1.5, None]), (1, "2024-01-02", [1e7, 2.0]), (2, "a,b", [None])],
+        "request_id bigint, country string, values array<double>")
+    csv_files.write_wide_csv(rows, headers, scratch, "country")
+    csv_files.write_wide_csv(rows, headers, scratch, "country")          # replaces, never appends
+    got = {}
+    for f in glob.glob(f"{scratch}/request_id=*/part-*"):
+        with open(f, encoding="utf-8", newline="") as fh:
+            got.setdefault(os.path.basename(os.path.dirname(f)), []).append(fh.read())
+    assert got == {
+        "request_id=1": ['﻿country,Open A,"Close ""A"", x"\n2024-01-02,1.0E7,2.0\n2024-01-03,1.5,\n'],
+        "request_id=2": ['﻿country,YR2020\n"a,b",\n'], "request_id=3": ["﻿country,empty\n"]}
+
+
+@pytest.mark.parametrize("job,key", [("quotes_wide_table", "trade_date"), ("indicator_wide_table", "country")])
+def test_exported_wide_tables_hold_the_returned_rows(spark, data_dir, scratch, job, key):
+    rows = getattr(jobs, job)(spark, f"{data_dir}/odd", scratch).collect()
+    want = {(r["request_id"], str(r[key])): dict(zip(r["headers"], r["values"])) for r in rows}
+    got, folders = {}, glob.glob(f"{scratch}/csv/request_id=*/part-*")
+    for f in folders:
+        request = int(re.search("request_id=([0-9]+)", f)[1])
+        with open(f, encoding="utf-8-sig", newline="") as fh:
+            for line in csv.DictReader(fh):
+                name = line.pop(key)
+                got[request, name] = {h: float(v) if v else None for h, v in line.items()}
+    assert got == want and len(want) == len(rows)
+    assert len(folders) >= len({r["request_id"] for r in rows})
