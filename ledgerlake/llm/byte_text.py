@@ -31,6 +31,10 @@ FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 
 
+#: What a Python worker keeps from one task to the next, by name.
+KEPT: dict[str, object] = {}
+
+
 @dataclass
 class Chunk:
     """Consecutive rows of a batch. Row i's text is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -47,9 +51,14 @@ class Chunk:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
+           limit: int = CHUNK_BYTES, keep: str = "") -> Iterator[Chunk]:
     """Cut batches into runs of rows of about ``limit`` bytes of text, so that arrays
-    derived from them stay small. A longer text is a chunk of its own, never cut."""
+    derived from them stay small. A longer text is a chunk of its own, never cut.
+
+    Workers outlive their tasks. So what an earlier task left in ``KEPT`` is dropped first, but for
+    ``keep``, and unused memory is given back at the end."""
+    for name in KEPT.keys() - {keep}:
+        del KEPT[name]
     for batch in batches:
         texts = batch.column(column)
         if not len(texts):
@@ -63,6 +72,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield Chunk(batch.slice(at, to - at), data[ends[at]:ends[to]],
                         (ends[at:to + 1] - ends[at]).astype(np.int64))
             at = to
+    pa.default_memory_pool().release_unused()
 
 
 class Powers:
