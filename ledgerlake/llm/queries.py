@@ -54,8 +54,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents written in shards of up to 64 MiB of text; the shard of each document."""
     path = shared_path(spark, "shards")
-    directory = write_shards(_table(spark, root, "documents"), path, ["doc_id"], SHARD_BYTES)
-    rows = spark.read.parquet(path).select(
+    docs = _table(spark, root, "documents")
+    directory = write_shards(docs, path, ["doc_id"], SHARD_BYTES)
+    rows = spark.read.schema(docs.drop("shard_id").schema.add("shard_id", "integer")).parquet(path).select(
         "doc_id", "shard_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     totals = rows.groupBy("shard_id").agg(F.sum("n_bytes").alias("shard_bytes"))
     return rows.join(F.broadcast(totals.join(directory, "shard_id")), "shard_id")

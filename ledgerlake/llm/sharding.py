@@ -77,7 +77,7 @@ def write_shards(docs: DataFrame, path: str, keys: list[str], max_bytes: int,
         return pd.Series(np.searchsorted(begins.value, hashes.to_numpy(), "right") - 1)
 
     (hashed.withColumn("shard_id", shard_of("shard_id"))
-     .repartitionByRange(len(directory), "shard_id")
+     .repartitionById(len(directory), F.col("shard_id"))
      .write.partitionBy("shard_id").parquet(path))
     return docs.sparkSession.createDataFrame(
         [(i, bits) for i, (_, bits) in enumerate(directory)], "shard_id int, bits int")

@@ -191,6 +191,13 @@ def test_token_files_round_trip(spark, make_docs, prose, scratch):
         start += len(rows[i])
 
 
+def test_registered_shards_of_no_documents(make_docs, scratch):
+    docs = make_docs(["x"])
+    docs.limit(0).write.parquet(os.path.join(scratch, "documents.parquet"))
+    docs.sparkSession.sparkContext.setCheckpointDir(scratch)
+    assert queries.document_shards(docs.sparkSession, scratch).count() == 0
+
+
 def test_shards_fit_and_keep_every_row(spark, make_docs, prose, scratch):
     texts, path = ODD + [prose(20 + k, k) for k in range(200)], os.path.join(scratch, "shards")
     docs = make_docs(texts)
