@@ -486,20 +486,22 @@ def request_status(spark: SparkSession, root: str) -> DataFrame:
 # These jobs keep state or write tables; each run uses a fresh folder below the session's
 # checkpoint folder and returns the resulting table.
 
-def bar_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+def _stream_upsert(spark: SparkSession, root: str, name: str, source: str,
+                   kind: bar_upsert.CuratedTable) -> DataFrame:
     use_utc(spark)
-    run = _run_folder(spark, "bar_stream_upsert")
-    stream = read_stream(spark, root, "daily_bars")
-    stream_jobs.run(stream_jobs.bar_updates(stream), f"{run}/table", f"{run}/state")
-    return stream_jobs.bar_table(spark, f"{run}/table")
+    run = _run_folder(spark, name)
+    bar_upsert.upsert_stream(read_stream(spark, root, source), kind, f"{run}/table", f"{run}/state")
+    return bar_upsert.current_table(spark, f"{run}/table", kind)
+
+
+def bar_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The curated bar table, kept current from a stream of landed files."""
+    return _stream_upsert(spark, root, "bar_stream_upsert", "daily_bars", bar_upsert.BARS)
 
 
 def statement_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    run = _run_folder(spark, "statement_stream_upsert")
-    stream = read_stream(spark, root, "fin_statements")
-    stream_jobs.run(stream_jobs.statement_updates(stream), f"{run}/table", f"{run}/state")
-    return stream_jobs.statement_table(spark, f"{run}/table")
+    """The curated statement table, kept current from a stream of landed files."""
+    return _stream_upsert(spark, root, "statement_stream_upsert", "fin_statements", bar_upsert.STATEMENTS)
 
 
 def minute_to_daily_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -134,12 +134,12 @@ def market_performance(current: DataFrame, start: str, end: str) -> DataFrame:
     rank orders return_pct descending (nulls last), ties by symbol; it is computed as a
     distributed global row number, never in a single partition.
     """
-    stocks = current.where(F.col("asset_class") == "stock")
-    adj = prices.adjust_prices(stocks)
-    window = adj.where(F.col("trade_date").between(F.lit(start).cast("date"),
-                                                   F.lit(end).cast("date")))
-    s = window.select(F.col("symbol").alias("label"), F.col("trade_date").alias("date"),
-                      F.col("qfq_close").alias("close"))
+    # Factors come from all of a symbol's bars; only then do bars of other classes go.
+    bars = prices.with_factors(prices.a_share_bars(current)).where(
+        (F.col("asset_class") == "stock")
+        & F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    s = bars.select(F.col("symbol").alias("label"), F.col("trade_date").alias("date"),
+                    prices.adjusted(F.col("close"), F.lit("qfq")).alias("close"))
     summary = performance_summary(rebase_series(clean_close_series(s, order_col=None)))
     ranked = global_row_number(
         summary, [F.col("return_pct").desc_nulls_last(), F.col("label").asc()], "rank")

@@ -1,4 +1,4 @@
-"""Merge landed bar batches into a versioned curated bar table, batch after batch.
+"""Merge landed batches, or a stream's micro-batches, into a versioned curated table.
 
 Each merge takes the landings whose ``landed_at`` lies in (last boundary, new boundary], folds
 them into the stored bars of the trade years they touch, and writes those years to a new version
@@ -14,10 +14,11 @@ and landings add up, so any sequence of boundaries ends at the same table as one
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import curated
@@ -72,11 +73,25 @@ def _commit(spark: SparkSession, table: str, commit: Commit) -> None:
         raise RuntimeError(f"could not commit version {commit.version} of {table}")
 
 
-def read_years(spark: SparkSession, table: str, years: dict[str, int]) -> DataFrame:
-    """The stored bars of the given years, each from the version that holds it."""
+@dataclass(frozen=True)
+class CuratedTable:
+    """What a versioned table holds: its columns, the date whose year it is stored by, and how
+    stored rows and new landings become one table."""
+
+    schema: str
+    date: str
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
+
+    @property
+    def year(self) -> Column:
+        return F.coalesce(F.year(self.date), F.lit(0))
+
+
+def read_years(spark: SparkSession, table: str, years: dict[str, int], schema: str = STORED) -> DataFrame:
+    """The stored rows of the given years, each from the version that holds it."""
     paths = [f"{table}/v={v}/trade_year={y}" for y, v in sorted(years.items())]
-    reader = spark.read.schema(STORED)
-    return reader.parquet(*paths) if paths else spark.createDataFrame([], STORED)
+    reader = spark.read.schema(schema)
+    return reader.parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def merge(stored: DataFrame, landings: DataFrame) -> DataFrame:
@@ -90,6 +105,52 @@ def merge(stored: DataFrame, landings: DataFrame) -> DataFrame:
                        "adj_factor", "landed_at"]], "n_landings")
 
 
+def merge_statements(stored: DataFrame, landings: DataFrame) -> DataFrame:
+    """The statement table after folding ``landings`` into ``stored``."""
+    both = stored.unionByName(curated.statements(landings).select(*curated.STATEMENT_COLUMNS))
+    out = both.groupBy(*curated.STATEMENT_KEY).agg(
+        curated.statement_winner().alias("w"), F.sum("n_versions").alias("n_versions"))
+    return out.select(*curated.STATEMENT_KEY, "w.value", "w.announce_date", "n_versions")
+
+
+BARS = CuratedTable(STORED, "trade_date", merge)
+STATEMENTS = CuratedTable(
+    "symbol string, report_type string, report_date date, item string, value double, announce_date date, "
+    "n_versions long", "report_date", merge_statements)
+
+
+def fold(kind: CuratedTable, table: str, done: Commit, rows: DataFrame, years: set[str], boundary: str) -> Commit:
+    """Write the given years anew with ``rows`` merged into them, and commit ``boundary``."""
+    spark, version = rows.sparkSession, done.version + 1
+    if years:
+        stored = read_years(spark, table, {y: v for y, v in done.years.items() if y in years}, kind.schema)
+        (kind.merge(stored, rows).withColumn("trade_year", kind.year)
+         .repartitionByRange("trade_year", "symbol")
+         .write.mode("overwrite").partitionBy("trade_year").parquet(f"{table}/v={version}"))
+    done = Commit(version, boundary, done.years | dict.fromkeys(years, version))
+    _commit(spark, table, done)
+    return done
+
+
+def upsert_stream(stream: DataFrame, kind: CuratedTable, table: str, checkpoint: str) -> None:
+    """Merge everything that a stream of landings holds now into the curated table, then stop.
+
+    Each micro-batch is one commit that names its number. A batch that is replayed after a stop is
+    skipped if it was committed, so no landing is lost or counted twice. Nothing but the table keeps
+    state: a landing for any past day finds its row there.
+    """
+    def upsert(batch: DataFrame, number: int) -> None:
+        done = last_commit(batch.sparkSession, table)
+        if done.boundary is not None and number <= int(done.boundary):
+            return
+        years = {str(r[0]) for r in batch.select(kind.year).distinct().collect()}
+        fold(kind, table, done, batch, years, str(number))
+
+    query = (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def _as_ts(boundary: str) -> datetime:
     return datetime.fromisoformat(boundary)
 
@@ -113,20 +174,13 @@ def upsert_batches(spark: SparkSession, daily_bars: DataFrame, table: str,
             rows = rows.where(F.col("landed_at") <= F.to_timestamp(F.lit(b)))
         latest, touched = rows.agg(
             F.date_format(F.max("landed_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-            F.collect_set(F.year("trade_date"))).first()
+            F.collect_set(BARS.year)).first()
         if not touched and not b:
             continue
-        version, years = done.version + 1, {str(y) for y in touched}
-        if years:
-            stored = read_years(spark, table, {y: v for y, v in done.years.items() if y in years})
-            (merge(stored, rows).withColumn("trade_year", F.year("trade_date"))
-             .repartitionByRange("trade_year", "symbol")
-             .write.mode("overwrite").partitionBy("trade_year").parquet(f"{table}/v={version}"))
-        done = Commit(version, b or latest, done.years | dict.fromkeys(years, version))
-        _commit(spark, table, done)
+        done = fold(BARS, table, done, rows, {str(y) for y in touched}, b or latest)
     return done
 
 
-def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table as of the last commit; empty before any bar was merged."""
-    return read_years(spark, table, last_commit(spark, table).years)
+def current_table(spark: SparkSession, table: str, kind: CuratedTable = BARS) -> DataFrame:
+    """The table as of the last commit; empty before any row was merged."""
+    return read_years(spark, table, last_commit(spark, table).years, kind.schema)

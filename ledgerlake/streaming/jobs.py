@@ -1,10 +1,10 @@
-"""Streaming jobs over landed files: bars, statements, minute bars and the request log.
+"""Streaming aggregates over landed files: minute bars and the request log.
 
 Each job declares its input schema, keeps per-key state in a checkpoint, and maintains a
 change-log table (see ``changelog``). The ``*_updates`` functions build the streaming
-aggregates; the ``*_table`` functions read the current result back as a batch DataFrame.
-No watermark is set: a landing for any past day, however late, must still be applied,
-so the state is exactly one row per key of the curated table.
+aggregates; the others read the current result back as a batch DataFrame. No watermark is set:
+a row for any past day, however late, must still be counted, so the state is exactly one row per
+key. Bars and statements are merged into their curated tables instead (see ``bar_upsert``).
 """
 
 from __future__ import annotations
@@ -22,30 +22,6 @@ DAILY_FROM_MINUTES = ["symbol", "trade_date", "open", "high", "low", "close", "v
 REQUEST_COUNT_COLUMNS = ["tool", "issue_day", "n_requests", "n_distinct_ids", "n_bad_dates"]
 
 
-def bar_updates(stream: DataFrame) -> DataFrame:
-    """Streaming current bars: one state row per (symbol, feed, trade_date)."""
-    agg = stream.groupBy(*curated.BAR_KEY).agg(
-        curated.bar_winner().alias("w"), F.count(F.lit(1)).alias("n_landings"))
-    return agg.select(*curated.BAR_KEY, *[F.col(f"w.{c}").alias(c) for c in
-                      ["market", "asset_class", "open", "high", "low", "close", "volume",
-                       "adj_factor", "landed_at"]], "n_landings")
-
-
-def bar_table(spark: SparkSession, sink: str) -> DataFrame:
-    return current_view(spark, sink, curated.BAR_KEY, curated.BAR_COLUMNS)
-
-
-def statement_updates(stream: DataFrame) -> DataFrame:
-    agg = stream.groupBy(*curated.STATEMENT_KEY).agg(
-        curated.statement_winner().alias("w"), F.count(F.lit(1)).alias("n_versions"))
-    return agg.select(*curated.STATEMENT_KEY, F.col("w.value").alias("value"),
-                      F.col("w.announce_date").alias("announce_date"), "n_versions")
-
-
-def statement_table(spark: SparkSession, sink: str) -> DataFrame:
-    return current_view(spark, sink, curated.STATEMENT_KEY, curated.STATEMENT_COLUMNS)
-
-
 def minute_updates(stream: DataFrame) -> DataFrame:
     """Streaming minute bars collapsed per (symbol, bar_time)."""
     return curated.minute_bars(stream)

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 
 from ledgerlake import jobs
-from ledgerlake.operators import series
+from ledgerlake.operators import curated, series
+from tests import build
 
 
 def _series(spark, rows):
@@ -78,3 +79,13 @@ def test_market_performance_ranks_are_dense_and_ordered(spark, data_dir):
     keys = [(-(r["return_pct"]) if r["return_pct"] is not None else float("inf"), r["symbol"])
             for r in got]
     assert keys == sorted(keys)
+
+
+def test_market_performance_keeps_factors_of_other_bars(spark):
+    # The bar between two stock bars was landed under another class, with the factor of a split.
+    bars = build.table(spark, "daily_bars", [
+        build.bar("sh600001", "2025-01-02", 10.0, adj_factor=1.0),
+        build.bar("sh600001", "2025-01-03", 10.0, adj_factor=2.0, asset_class="bond"),
+        build.bar("sh600001", "2025-01-06", 5.0)])
+    row = series.market_performance(curated.current_bars(bars), "2025-01-01", "2025-12-31").first()
+    assert (row["trading_days"], round(row["return_pct"], 6)) == (2, 0.0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from collections import Counter
 
@@ -45,19 +46,40 @@ def test_bar_stream_restart_does_not_double_count(spark, data_dir, scratch):
     first, second = _split(src, "daily_bars", "landed_at", CUT, staged)
     table, state = os.path.join(scratch, "table"), os.path.join(scratch, "state")
 
+    def run():
+        stream = read_stream(spark, root, "daily_bars", max_files_per_trigger=1)
+        bar_upsert.upsert_stream(stream, bar_upsert.BARS, table, state)
+
     os.rename(first, os.path.join(landing, os.path.basename(first)))
-    stream_jobs.run(stream_jobs.bar_updates(read_stream(spark, root, "daily_bars")), table,
-                    state)
+    run()
     os.rename(second, os.path.join(landing, os.path.basename(second)))
-    for _ in range(2):                         # the second pass finds nothing new
-        stream_jobs.run(stream_jobs.bar_updates(read_stream(spark, root, "daily_bars")),
-                        table, state)
-    got = stream_jobs.bar_table(spark, table)
+    run()
+    run()                                      # finds nothing new
+    # A stop after the table's commit, before the stream's own: the last batch comes again.
+    last = max(os.path.basename(p) for p in glob.glob(f"{state}/commits/[0-9]*"))
+    os.remove(f"{state}/commits/{last}")
+    os.remove(f"{state}/commits/.{last}.crc")
+    run()
+    got = bar_upsert.current_table(spark, table)
     exp = curated.current_bars(read_table(spark, f"{data_dir}/odd", "daily_bars")).select(
         *curated.BAR_COLUMNS)
     assert _rows(got) == _rows(exp)
 
 
+def test_statement_stream_equals_the_ingest(spark, data_dir, scratch):
+    landing = os.path.join(scratch, "landing", "fin_statements.parquet")
+    os.makedirs(landing)
+    table, state = os.path.join(scratch, "table"), os.path.join(scratch, "state")
+    for f in _split(f"{data_dir}/odd/fin_statements.parquet", "fin_statements", "announce_date",
+                    dt.date(2022, 1, 1), scratch):
+        os.rename(f, os.path.join(landing, os.path.basename(f)))
+        bar_upsert.upsert_stream(read_stream(spark, os.path.dirname(landing), "fin_statements"),
+                                 bar_upsert.STATEMENTS, table, state)
+    exp = curated.statements(read_table(spark, f"{data_dir}/odd", "fin_statements"))
+    assert _rows(bar_upsert.current_table(spark, table, bar_upsert.STATEMENTS)) == _rows(
+        exp.select(*curated.STATEMENT_COLUMNS))
+
+
 def test_minute_stream_restart(spark, data_dir, scratch):
     src = f"{data_dir}/odd/cb_minute_bars.parquet"
     landing = os.path.join(scratch, "landing", "cb_minute_bars.parquet")
