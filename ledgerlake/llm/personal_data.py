@@ -1,10 +1,12 @@
 """Personal data in texts: known forms, and identifiers that stand in the same contexts.
 
-Addresses, numbers and phones of known form are seeds. The words around them are lexical patterns.
-Every other identifier-like token in such a context is a possible instance, and Spark scores the
-graph of patterns and instances in rounds: a pattern by the share of its instances that are
-believed, an instance by the patterns it occurs in. Patterns that stay reliable then mark
-identifiers of forms no rule knows.
+Addresses, numbers and phones of known form are seeds, and so are long random strings, the form of
+keys and passwords. The words around them are lexical patterns. Every other identifier-like token in
+such a context is a possible instance, and Spark scores the graph of patterns and instances in
+rounds: a pattern by the share of its instances that are believed, an instance by its most reliable
+pattern. What one round believes counts as a seed in the next, so found identifiers lead to further
+patterns. Patterns that stay reliable then mark identifiers of forms no rule knows. A random string
+on its own, such as a checksum in prose, is not reported; a pattern must mark it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from ledgerlake.llm.byte_text import chunks
 from ledgerlake.llm.storage import saved
 
 KINDS = ("email", "ip", "card", "phone")
-#: Patterns need this many different seeds, however large the corpus is.
+#: Patterns need this many different believed instances, however large the corpus is.
 LEAST_SEEDS = 5
 #: More patterns than this are joined to the texts' contexts, not sent to every worker.
 MOST_HELD = 500_000
@@ -34,6 +36,10 @@ _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_NAME = re.compile(r"(\w{1,20})\s{0,3}[:=]{1,2}\s{0,3}[\"']?$")
+_LETTER = re.compile(r"[^\W\d_]")
+_SIGNS_ALONE = re.compile(r"(?<!\S)[^\w\s=]+(?!\S)")
+_RANDOM = re.compile(r"(?=.*[A-Za-z])(?:[A-Za-z_-]*[0-9]){4}[A-Za-z0-9_-]*")
 _TOKEN = re.compile(r"[^\s\"'=:;,<>()\[\]]*[0-9][^\s\"'=:;,<>()\[\]]*")
 
 Span = tuple[int, int, str]
@@ -75,14 +81,24 @@ def known_spans(text: str) -> list[Span]:
 
 
 def contexts(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span: two words before it, two after it, one on each side.
-    Digits count as 0 and a word is cut at 20 characters; nothing is made of missing words."""
+    """The lexical patterns around a span: two words before it, two after it, one on each side, and
+    the name it is assigned to, as in ``key = "..."``. Digits count as 0 and a word is cut at 20
+    characters. Nothing is made of missing words, words of signs or digits alone."""
     clean = lambda words: [re.sub(r"[0-9]", "0", w.lower()) for w in words]
     before = clean(w[-20:] for w in text[max(0, start - 60):start].split()[-2:])
     after = clean(w[:20] for w in text[end:end + 60].split()[:2])
     out = [f"{' '.join(before)} _"] if len(before) == 2 else []
     out += [f"_ {' '.join(after)}"] if len(after) == 2 else []
-    return out + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
+    out += [f"{before[-1]} _ {after[0]}"] if before and after else []
+    if name := _NAME.search(text, max(0, start - 30), start):
+        out += [f"{clean([name[1]])[0]} = _"]
+    return [p for p in out if _LETTER.search(p) and not _SIGNS_ALONE.search(p)]
+
+
+def looks_random(token: str) -> bool:
+    """Whether a token has the form of a generated key: 20 letters and digits or more, at least four
+    of them digits, and at least ten different ones."""
+    return len(token) >= 20 and len(set(token)) >= 10 and _RANDOM.fullmatch(token) is not None
 
 
 def unknown_tokens(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
@@ -97,6 +113,14 @@ def unknown_tokens(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
             yield a, b
 
 
+def _reliable(graph: DataFrame) -> DataFrame:
+    """``(pattern, trust)`` of the patterns whose instances are believed often enough."""
+    return (graph.groupBy("pattern")
+            .agg(F.avg("belief").alias("trust"), F.count_if(F.col("belief") >= CONFIDENCE).alias("believed"))
+            .where((F.col("trust") >= CONFIDENCE) & (F.col("believed") >= LEAST_SEEDS))
+            .select("pattern", "trust"))
+
+
 def learn_patterns(docs: DataFrame) -> list[str] | DataFrame:
     """Patterns whose instances are personal data, by rounds over the pattern-instance graph. More
     than ``MOST_HELD`` of them stay a table with the column ``pattern``."""
@@ -106,7 +130,8 @@ def learn_patterns(docs: DataFrame) -> list[str] | DataFrame:
             for text in chunk.rows.column("text").to_pylist():
                 known = known_spans(text)
                 for (a, b, *_), seed in [*((s, True) for s in known),
-                                         *((s, False) for s in unknown_tokens(text, known))]:
+                                         *((s, looks_random(text[slice(*s)]))
+                                           for s in unknown_tokens(text, known))]:
                     rows |= {(p, text[a:b], seed) for p in contexts(text, a, b)}
             if rows:
                 yield pa.record_batch([pa.array(x) for x in zip(*rows)],
@@ -117,16 +142,16 @@ def learn_patterns(docs: DataFrame) -> list[str] | DataFrame:
              .groupBy("pattern", F.xxhash64("instance").alias("instance"))
              .agg(F.max("seed").alias("seed")))
     graph = saved(graph, "patterns")
-    # Only patterns with enough seeds can ever be chosen; a score never makes more seeds.
-    able = graph.groupBy("pattern").agg(F.count_if("seed").alias("n")).where(F.col("n") >= LEAST_SEEDS)
+    # A pattern with too few instances can never be chosen.
+    able = graph.groupBy("pattern").count().where(F.col("count") >= LEAST_SEEDS)
     graph = saved(graph.join(able.select("pattern"), "pattern", "left_semi")
                   .withColumn("belief", F.col("seed").cast("double")), "patterns")
     for _ in range(ROUNDS):
-        trust = graph.groupBy("pattern").agg(F.avg("belief").alias("trust"))
-        belief = graph.join(trust, "pattern").groupBy("instance").agg(
-            F.when(F.max("seed"), 1.0).otherwise(F.avg("trust")).alias("belief"))
-        graph = saved(graph.drop("belief").join(belief, "instance"), "patterns")
-    good = graph.groupBy("pattern").agg(F.avg("belief").alias("trust")).where(F.col("trust") >= CONFIDENCE)
+        belief = graph.join(_reliable(graph), "pattern").groupBy("instance").agg(F.max("trust").alias("found"))
+        graph = saved(graph.join(belief, "instance", "left").withColumn(
+            "belief", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("found", F.lit(0.0)))).drop("found"),
+            "patterns")
+    good = _reliable(graph)
     good = saved(good.select("pattern"), "patterns")
     return good if good.count() > MOST_HELD else sorted(r[0] for r in good.collect())
 

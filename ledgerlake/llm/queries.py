@@ -82,7 +82,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     spans = personal_spans(docs, learn_patterns(docs))
     return spans.withColumn("base_sha256", F.sha2("base", 256)).select(
-        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans",
+        F.regexp_count("spans", F.lit("identifier:")).cast("long").alias("n_identifier"))
 
 
 def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -249,3 +250,21 @@ def test_known_forms():
     assert personal_data.known_spans(text) == [
         (0, 5, "email"), (6, 13, "ip"), (27, 46, "card"), (47, 64, "phone")]
     assert personal_data.known_spans("1" * 200_000) == []
+
+
+def test_generated_keys_and_what_they_lead_to_are_found(spark, make_docs):
+    # Made-up keys and customer codes; nothing here belongs to anyone.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(12)]
+    codes = [f"KD-{7000 + 13 * i}" for i in range(8)]
+    texts = [f'w{i}x said token = "{k}" then v{i}y' for i, k in enumerate(keys)]
+    # The codes stand beside keys first, and then where only a pattern learnt from them can tell.
+    texts += [f'a{i}b token = "{c}" c{i}d' for i, c in enumerate(codes[:3])]
+    texts += [f"our client number {c} wrote" for c in codes[:3] + keys[:4] + codes[3:4]]
+    texts += [f"the sum {keys[0][::-1]} of one file", None, "", "token = 12"]
+    docs = make_docs(texts)
+    patterns = personal_data.learn_patterns(docs)
+    assert {"token = _", "client number _"} <= set(patterns)
+    rows = {r["doc_id"]: r for r in personal_data.personal_spans(docs, patterns).collect()}
+    marked = [i for i in range(len(texts)) if "identifier" in rows[i]["spans"]]
+    assert marked == list(range(len(texts) - 4))
+    assert all(rows[i]["base"] == "" for i in marked)
