@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import codes
-from ledgerlake.operators import (audit, bonds, convertibles, curated, macro, names, papers,
-                                  prices, reports, series, statements)
+from ledgerlake.operators import (audit, bonds, comparisons, convertibles, curated, macro, names,
+                                  papers, prices, reports, series, statements)
 from ledgerlake.plans import requests as rq
 from ledgerlake.session import checkpoint_root, use_utc
 from ledgerlake.sources import csv_files
@@ -240,6 +240,27 @@ def compare_assets_aligned(spark: SparkSession, root: str) -> DataFrame:
     return series.compare_assets_aligned(_read(spark, root, "requests"), _bars(spark, root))
 
 
+def compare_price_histories(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every stock_history and asset_history request's performance in one summary.
+
+    Writes the fetched bars (``rows/``), the summary (``summary/``, exported as ``csv/``) and the
+    status of every such request (``status/``), which tells why one was skipped.
+    """
+    req = _read(spark, root, "requests")
+    target = output or _run_folder(spark, "compare_price_histories")
+    rows = store(comparisons.price_histories(req, _bars(spark, root)), f"{target}/rows")
+    summary = store(comparisons.compare_price_histories(rows), f"{target}/summary")
+    csv_files.write_table_csv(summary, f"{target}/csv", order=["request_id"])
+    answers = {tool: rows.where(F.col("tool") == tool).drop("tool") for tool in comparisons.HISTORY_TOOLS}
+    answers["stock_history"] = answers["stock_history"].drop("feed")
+    store(audit.request_status(req.where(F.col("tool").isin(*answers)), answers), f"{target}/status")
+    return summary
+
+
+def asset_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.asset_correlations(_read(spark, root, "requests"), _bars(spark, root))
+
+
 def market_performance(spark: SparkSession, root: str, start: str = PERFORMANCE_RANGE[0],
                        end: str = PERFORMANCE_RANGE[1]) -> DataFrame:
     return series.market_performance(_current(spark, root), start, end)
@@ -338,6 +359,11 @@ def cb_vs_underlying(spark: SparkSession, root: str) -> DataFrame:
                                          _read(spark, root, "cb_listing"))
 
 
+def cb_premium_history(spark: SparkSession, root: str) -> DataFrame:
+    return convertibles.cb_premium_history(_bars(spark, root), _read(spark, root, "cb_listing"),
+                                           _read(spark, root, "cb_redemption"))
+
+
 def _statements(spark: SparkSession, root: str) -> DataFrame:
     return curated.statements(_read(spark, root, "fin_statements"))
 
@@ -366,6 +392,11 @@ def finance_by_issuer(spark: SparkSession, root: str) -> DataFrame:
                                         _read(spark, root, "fin_statements"))
 
 
+def issuer_credit_report(spark: SparkSession, root: str) -> DataFrame:
+    return statements.issuer_credit_report(_read(spark, root, "bond_issues"), _read(spark, root, "cb_listing"),
+                                           _read(spark, root, "fin_statements"))
+
+
 def statement_latest_report(spark: SparkSession, root: str) -> DataFrame:
     return statements.statement_latest_report(_statements(spark, root))
 
