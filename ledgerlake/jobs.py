@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import codes
-from ledgerlake.operators import (audit, bonds, comparisons, convertibles, curated, macro, names,
-                                  papers, prices, reports, series, statements)
+from ledgerlake.operators import (audit, bonds, comparisons, convertibles, curated, exports, macro,
+                                  names, papers, prices, reports, series, statements)
 from ledgerlake.plans import requests as rq
+from ledgerlake.plans.broadcast import broadcast_if_small
 from ledgerlake.session import checkpoint_root, use_utc
 from ledgerlake.sources import csv_files
 from ledgerlake.sources.tables import read_stream, read_table
@@ -575,6 +576,42 @@ def write_csv(spark: SparkSession, root: str, output: str | None = None) -> Data
     return csv_files.read_csv_text(spark, target, [c for c in prices.BAR_OUT if c != "request_id"])
 
 
+def export_all_results(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Answer the whole request log, write each result as its own CSV, and list what was written.
+
+    All rows are stored as lines once (``lines/``) and written together (``csv/``); the list is
+    counted from the written files.
+    """
+    req = _read(spark, root, "requests")
+    target = output or _run_folder(spark, "export_all_results")
+    one, flat = exports.result_lines, papers.FLAT_COLUMNS
+    found = search_papers_by_relevance(spark, root).select("request_id", "rank", "entry_id").join(
+        flatten_papers(spark, root), "entry_id")
+    # Every such request asks for the whole table of terms, which is as long as the list of bonds.
+    terms, _ = broadcast_if_small(cb_terms(spark, root))
+    lines = store(exports.all_lines([
+        one("stock_history", _stock_rows(spark, root), order="trade_date"),
+        one("asset_history", asset_history(spark, root), order="trade_date"),
+        one("bond_daily", bond_daily(spark, root), order="trade_date"),
+        one("cb_daily", cb_daily(spark, root), order="trade_date"),
+        one("cb_minute", cb_minute(spark, root), order="bar_time"),
+        one("cb_overview", cb_overview(spark, root), order="seq"),
+        one("cb_terms", rq.of_tool(req, "cb_terms").select("request_id").join(terms)),
+        one("bond_issue", _lookup_rows(spark, root).where("status = 'ok'").drop("status")),
+        one("issuer_finance", _finance_rows(spark, root), order="report_date"),
+        exports.indicator_lines(req, _read(spark, root, "macro_indicators")),
+        one("paper_search", search_papers_by_date(spark, root), flat, "rank"),
+        one("paper_search", found, flat, "rank"),
+        one("resolve_name", resolve_stock_codes(spark, root), ["code", "name"], "rank"),
+        exports.empty_name_results(req),
+    ]), f"{target}/lines")
+    csv_files.write_line_tables(lines, f"{target}/csv")
+    width = lines.agg(F.max(F.size("head"))).first()[0] or 1
+    sizes = csv_files.written_sizes(spark, f"{target}/csv", width)
+    return sizes.join(req.select("request_id", "tool"), "request_id").select(
+        "request_id", "tool", "n_rows", "n_columns")
+
+
 def read_price_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Read exported price files back as (label, date, close) series.
 

@@ -81,6 +81,43 @@ def write_wide_csv(rows: DataFrame, headers: DataFrame, path: str, key: str, by:
      .save(path))
 
 
+def csv_text(value: Column, kind: T.DataType) -> Column:
+    """A column's values as text in the formats of ``write_csv``."""
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        zone = "xxx" if isinstance(kind, T.TimestampType) else ""
+        return F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" + zone)
+    return value.cast("string")
+
+
+def write_line_tables(lines: DataFrame, path: str, by: str = "request_id") -> None:
+    """Write tables of any columns as CSV under ``path``, one ``by=<value>`` folder each.
+
+    ``lines`` has ``by``, ``head`` (the table's column names), ``place`` (text to sort by) and
+    ``fields`` (texts; NULL for no row, so that a table may have its header alone). It is read
+    twice and should be stored. Earlier output under ``path`` is replaced. A table is one file that
+    starts with a byte-order mark.
+    """
+    joined = lambda fields: F.array_join(F.transform(fields, csv_field), ",")
+    heads = lines.groupBy(by).agg(F.first("head").alias("head")).select(
+        by, F.lit(0).alias("part"), F.lit(None).cast("string").alias("place"),
+        F.concat(F.lit(BOM), joined("head")).alias("line"))
+    body = lines.where(F.col("fields").isNotNull()).select(by, F.lit(1).alias("part"), "place",
+                                                           joined("fields").alias("line"))
+    (heads.unionByName(body).repartition(by).sortWithinPartitions(by, "part", "place", "line").select(by, "line")
+     .write.mode("overwrite").partitionBy(by).option("lineSep", "\n").format("text").save(path))
+
+
+def written_sizes(spark: SparkSession, path: str, width: int, by: str = "request_id") -> DataFrame:
+    """``(by, n_rows, n_columns)`` of each table that ``write_line_tables`` wrote, read back from its
+    file. ``width`` is the widest table's number of columns. Values may span lines."""
+    names = [f"c{i}" for i in range(width)]
+    schema = T.StructType([*(T.StructField(c, T.StringType()) for c in names), T.StructField(by, T.LongType())])
+    rows = spark.read.schema(schema).options(**(READ_OPTIONS | {"header": "false", "multiLine": "true"})).csv(path)
+    # The header is the one row of a table that fills all its columns for certain.
+    filled = F.array_max(F.array(F.lit(0), *[F.when(F.col(c).isNotNull(), i + 1) for i, c in enumerate(names)]))
+    return rows.groupBy(by).agg((F.count(F.lit(1)) - 1).alias("n_rows"), F.max(filled).alias("n_columns"))
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str],
                   by: str = "request_id") -> DataFrame:
     """Read an export back with every value as text and the request id from its folder."""
