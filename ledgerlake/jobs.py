@@ -488,6 +488,16 @@ def top_requested_symbols(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_requested_symbols(_read(spark, root, "requests"))
 
 
+def stock_factsheet(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One line of key figures per A-share stock, stored and exported as CSV."""
+    facts = reports.stock_factsheet(_current(spark, root), _read(spark, root, "security_names"),
+                                    _read(spark, root, "fin_statements"), _read(spark, root, "cb_listing"))
+    target = output or _run_folder(spark, "stock_factsheet")
+    table = store(facts, f"{target}/rows")
+    csv_files.write_table_csv(table, f"{target}/csv", order=["symbol"])
+    return table
+
+
 def yield_curve(spark: SparkSession, root: str) -> DataFrame:
     """Government yield-curve points in the date range of every bond history request."""
     asked = rq.with_dates(rq.of_tool(_read(spark, root, "requests"), "bond_daily")).where(

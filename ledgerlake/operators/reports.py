@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import codes
 from ledgerlake.functions.dates import utc_day
+from ledgerlake.operators import prices, statements
 from ledgerlake.operators.curated import current_bars, late_flag
 from ledgerlake.plans import requests as rq
 
@@ -103,3 +106,44 @@ def top_requested_symbols(requests: DataFrame, share: float = 0.01) -> DataFrame
         F.count(F.lit(1)).alias("est_count"))
     total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("est_count") > F.lit(share * total))
+
+
+TRADING_DAYS_A_YEAR = 252
+
+
+def year_figures(current: DataFrame) -> DataFrame:
+    """Each A-share stock's last close and the return, volatility and greatest fall of its last year.
+
+    Prices are adjusted to today's shares. The year is the 365 days up to the stock's own last bar.
+    """
+    bars = prices.with_factors(prices.a_share_bars(current)).where(
+        (F.col("asset_class") == "stock") & F.col("close").isNotNull())
+    whole = Window.partitionBy("symbol")
+    year = bars.select("symbol", "trade_date", "close", prices.adjusted(F.col("close"), F.lit("qfq")).alias("price"),
+                       F.max("trade_date").over(whole).alias("last_date")).where(
+        F.col("trade_date") >= F.date_sub("last_date", 365))
+    so_far = whole.orderBy("trade_date")
+    year = year.withColumns({
+        "ratio": F.try_divide("price", F.lag("price").over(so_far)),
+        "fall": F.try_divide("price", F.max("price").over(
+            so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))) - 1})
+    change = F.try_divide(F.max_by("price", "trade_date"), F.min_by("price", "trade_date")) - 1
+    return year.groupBy("symbol").agg(
+        F.max("trade_date").alias("last_date"), F.max_by("close", "trade_date").alias("close"),
+        (change * 100).alias("return_pct"),
+        F.when(F.count("ratio") > 1, F.stddev_samp("ratio") * 100 * math.sqrt(TRADING_DAYS_A_YEAR)).alias("volatility_pct"),
+        (F.min("fall") * 100).alias("max_drawdown_pct"))
+
+
+def stock_factsheet(current: DataFrame, names: DataFrame, landed_statements: DataFrame, listing: DataFrame) -> DataFrame:
+    """One line per A-share stock: name, last close, return and risk of a year, debt, convertibles."""
+    facts = year_figures(current).withColumn("code", F.substring("symbol", 3, 2147483647))
+    facts = facts.withColumn("reported_as", codes.underlying_symbol(F.col("code")))
+    debt = statements.latest_debt(landed_statements, facts.select(F.col("reported_as").alias("symbol"))).select(
+        F.col("symbol").alias("reported_as"), "report_date",
+        F.try_divide("total_liabilities", "total_assets").alias("debt_ratio"))
+    bonds = listing.groupBy(F.col("stock_code").alias("code")).agg(F.countDistinct("bond_code").alias("n_convertibles"))
+    return (facts.join(names.select("code", "name"), "code", "left").join(debt, "reported_as", "left")
+            .join(bonds, "code", "left")
+            .select("symbol", "name", "last_date", "close", "return_pct", "volatility_pct", "max_drawdown_pct",
+                    "report_date", "debt_ratio", F.coalesce("n_convertibles", F.lit(0)).cast("long").alias("n_convertibles")))

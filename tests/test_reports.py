@@ -1,7 +1,8 @@
-"""Reports whose result is an estimate are checked against exact answers."""
+"""Estimates are checked against exact answers, the fact sheet against rows worked out by hand."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -13,6 +14,7 @@ from ledgerlake import jobs
 from ledgerlake.operators import curated, reports
 from ledgerlake.sources.tables import read_table
 from tests import build
+from tests.build import bar, table
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -72,3 +74,19 @@ def test_a_fraction_of_a_second_past_one_day_is_late(spark):
         build.bar("b", "2025-05-06", 1.0, landed="2025-05-07T00:00:00.500000")])
     late = bars.select("symbol", curated.late_flag(bars.landed_at, bars.trade_date).alias("late"))
     assert {r["symbol"]: r["late"] for r in late.collect()} == {"a": False, "b": True}
+
+
+def test_fact_sheet_covers_the_stock_s_own_last_year(spark):
+    bars = table(spark, "daily_bars", [
+        bar("sh600001", "2024-01-02", 1000.0), bar("sh600001", "2025-06-02", 20.0, adj_factor=1.0),
+        bar("sh600001", "2025-06-03", 11.0, adj_factor=2.0), bar("sh600001", "2025-06-04", 5.5),
+        bar("sh600001", "2025-06-05", None), bar("sh110001", "2025-06-05", 100.0, asset_class="cb")])
+    listing = table(spark, "cb_listing", [
+        {"bond_code": c, "bond_name": "b", "stock_code": "600001", "seq": i} for i, c in enumerate(["113001", "113001", "113002"])])
+    names = table(spark, "security_names", [{"code": "600001", "name": " N "}])
+    (row,) = reports.stock_factsheet(curated.current_bars(bars), names, table(spark, "fin_statements", []), listing).collect()
+    # In today's shares the closes are 10, 11 and 5.5.
+    assert (row.symbol, row.name, row.last_date, row.close) == ("sh600001", " N ", dt.date(2025, 6, 4), 5.5)
+    assert (row.return_pct, row.max_drawdown_pct) == (pytest.approx(-45), pytest.approx(-50))
+    assert row.volatility_pct == pytest.approx((1.1 - 0.5) / 2 ** 0.5 * 100 * 252 ** 0.5)
+    assert (row.report_date, row.debt_ratio, row.n_convertibles) == (None, None, 2)
