@@ -398,6 +398,10 @@ def issuer_credit_report(spark: SparkSession, root: str) -> DataFrame:
                                            _read(spark, root, "fin_statements"))
 
 
+def valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    return statements.valuation_history(_current(spark, root), _read(spark, root, "fin_statements"))
+
+
 def statement_latest_report(spark: SparkSession, root: str) -> DataFrame:
     return statements.statement_latest_report(_statements(spark, root))
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from ledgerlake.operators import comparisons, convertibles, statements
+from ledgerlake.operators.curated import current_bars
 from tests.build import bar, requests, table
 
 
@@ -73,3 +74,16 @@ def test_issuer_profile_takes_newest_bond_and_balance_sheet(spark):
     rows = {r.issuer: tuple(r)[1:] for r in statements.issuer_credit_report(issues, listing, sheets).collect()}
     assert rows == {"A": ("sh600001", 3, "200001", None, dt.date(2025, 9, 30), 200.0, 50.0, 0.25),
                     "AB": (None, 1, "300001", "B", None, None, None, None)}
+
+
+def test_valuation_never_uses_later_announcements(spark):
+    def eps(year, value, announced, month=12, day=31):
+        return {"symbol": "sh600001", "report_type": "income", "item": "基本每股收益", "value": value,
+                "report_date": dt.date(year, month, day), "announce_date": dt.date.fromisoformat(announced)}
+    news = table(spark, "fin_statements", [
+        eps(2023, 2.0, "2025-01-07"), eps(2023, 4.0, "2025-01-08"), eps(2024, None, "2025-01-09"),
+        eps(2024, 0.0, "2025-01-10"), eps(2022, 9.0, "2025-01-13"), eps(2025, 5.0, "2025-01-06", 9, 30)])
+    bars = table(spark, "daily_bars", [bar("sh600001", f"2025-01-{d:02}", 8.0) for d in (6, 7, 8, 9, 10, 13)])
+    rows = statements.valuation_history(current_bars(bars), news).orderBy("trade_date").collect()
+    assert [(r.report_date and r.report_date.year, r.eps, r.pe) for r in rows] == [
+        (None, None, None), (2023, 2.0, 4.0), (2023, 4.0, 2.0), (2024, None, None), (2024, 0.0, None), (2024, 0.0, None)]
