@@ -244,8 +244,11 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     ``component_id`` is the least doc_id that links reach, the document's own if there is none.
     Null and blank texts have an empty set and no links. Repeated rows give repeated results;
-    ``doc_id`` is expected to name one text. Rows without a doc_id are left out.
+    ``doc_id`` is expected to name one text. Rows without a doc_id are left out. ``percent`` must be
+    50 or more: below that, linked sets may differ too much in size for the trees to compare them.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be from 50 to 100, not {percent}")
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     marks = sketches(docs, width, percent)

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from ledgerlake.llm import jaccard_join
 from ledgerlake.llm.jaccard_join import jaccard_groups
@@ -86,3 +87,8 @@ def test_repeated_rows_missing_ids_and_empty_tables(make_docs):
     no_id = docs.selectExpr("cast(null as long) doc_id", "text")
     assert jaccard_groups(no_id).count() == 0
     assert jaccard_groups(docs.limit(0)).count() == 0
+
+
+def test_shares_that_could_lose_links_are_refused(make_docs):
+    with pytest.raises(ValueError, match="percent"):
+        jaccard_groups(make_docs(["a b c"]), percent=40)
