@@ -123,12 +123,13 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vectors, queries = saved(vectors, "rows"), saved(queries.dropDuplicates(["vec_id"]), "queries")
     shards, asked = vectors.count(), queries.count()
     parts = max(1, -(-shards // SHARD_VECTORS))
-    # Each block of queries visits every shard: rows here are blocks, not vectors.
+    # Each block of queries visits every shard: rows here are blocks, not vectors. The visits hold
+    # all queries once per shard, far more than their files suggest, so they must not be broadcast.
     visits = (_packed(queries, asked, QUERY_BLOCK)
               .select(F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"),
                       F.col("ids").alias("query_ids"), F.col("dims").alias("query_dims"),
                       F.col("matrix").alias("queries"))
-              .join(_packed(vectors, shards, SHARD_VECTORS), "part"))
+              .hint("merge").join(_packed(vectors, shards, SHARD_VECTORS), "part"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = lambda row, data, dims: np.frombuffer(row[data], np.int64).reshape(-1, row[dims])

@@ -43,6 +43,12 @@ def test_top_k_equals_all_products(spark):
     assert exact_top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_top_k_never_broadcasts_the_queries_of_all_shards(spark):
+    table = quantised(spark.createDataFrame([(i, [i / 9]) for i in range(9)], "vec_id long, v array<double>"), "v", 64)
+    plan = exact_top_k(table, table, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_backoff_scores(make_docs, prose):
     texts = ODD + [prose(200, k, words=40) for k in range(6)]
     got = {r[0]: (r[1], r[2]) for r in backoff_scores(make_docs(texts)).collect()}
