@@ -13,7 +13,9 @@ Two documents link when ``100 * |A & B| >= percent * |A | B|`` over their shingl
    shingles that the same documents hold, such as those of a shared passage, one is enough. Leaves
    are documents, nodes hold the OR of their token bitmaps and their range of set sizes, and a
    dual traversal drops node pairs whose largest possible overlap is too small, or whose
-   documents are all in one group already. What is left is compared exactly.
+   documents are all in one group already. Documents that are left are put in clusters, so that
+   each moves once however many others it may link with. A cluster's sets are compared exactly, and
+   only links that join two groups are put out.
 
 No link between different sets is lost, and no group's pairs are all written out.
 """
@@ -23,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,6 +123,28 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, lead = keys[-1], leads[-1]
 
 
+def texts_of(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``docs(doc_id, text)`` without nearly all rows that ``asked`` doesn't name.
+
+    A join would move every text to find the few it needs. The asked ids are therefore first put into
+    a table of bits, two bytes an id, that every task can hold. It lets no asked text go.
+    """
+    words = max(1024, asked.count() // 4)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * words))
+    rows = (asked.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit"))
+            .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
+    table = np.zeros(words, np.int64)
+    table[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
+    held = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def named(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series((held.value[at // 64] >> (at % 64)) & 1 == 1)
+
+    return docs.select("doc_id", "text").where(named(place))
+
+
 def verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs(lead, doc_id)`` whose whole texts link.
 
@@ -148,7 +173,7 @@ def verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
                     keep.append(i)
             yield chunk.rows.select(["lead", "doc_id"]).take(pa.array(keep, pa.int64()))
 
-    return saved(asked.join(docs.select("doc_id", "text"), "doc_id")
+    return saved(asked.join(texts_of(docs, asked), "doc_id")
                  .select("lead", "part", "member", "doc_id", "text")
                  .repartition("lead", "part").sortWithinPartitions("lead", "part", "member")
                  .mapInArrow(compare, "lead long, doc_id long"), "links")
@@ -198,13 +223,28 @@ def tree_pairs(size: np.ndarray, bits: np.ndarray, group: np.ndarray,
             stack.append((depth - 1, a[ok], b[ok]))
 
 
+def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label``, each row's least row of its component, once rows ``a`` are joined to rows ``b``."""
+    a, b = label[a], label[b]
+    while (a != b).any():
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label != label[label]).any():
+            label = label[label]
+        a, b = label[a], label[b]
+    return label
+
+
 def _search(percent: int):
-    """Search each run of rows with equal (shingle, cell), as sorted, with signature trees."""
+    """Search each run of rows with equal (shingle, cell), as sorted, with signature trees.
+
+    Gives ``(cluster, doc_id)`` for the documents that may link with one of another group. Clusters
+    of the same documents have the same number, whatever shingle they were found by."""
     def of_group(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         ids, size, group = (rows.column(c).to_numpy() for c in
                             ("doc_id", "n_shingles", "component"))
         raw = rows.column("bits").to_pylist()
         length = np.array([len(x) for x in raw])
+        label, met = np.arange(len(ids)), np.zeros(len(ids), bool)
         for width in np.unique(length):
             # Linked sets differ too little in size for bitmaps over twice as long.
             near = np.flatnonzero((length == width) | (length == 2 * width))
@@ -214,10 +254,13 @@ def _search(percent: int):
             flat = [np.frombuffer(raw[k], np.uint64) for k in near]
             flat = [x if len(x) * 8 == width else x[:len(x) // 2] | x[len(x) // 2:] for x in flat]
             for i, j in tree_pairs(size[near], np.stack(flat), group[near], percent):
-                own = (length[near[i]] == width) | (length[near[j]] == width)
-                a, b = ids[near[i[own]]], ids[near[j[own]]]
-                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
-                                      names=["lead", "doc_id"])
+                met[near[i]] = met[near[j]] = True
+                label = _joined(label, near[i], near[j])
+        if met.any():
+            total = np.zeros(len(ids), np.uint64)
+            np.add.at(total, label[met], mix(ids[met].astype(np.uint64)))
+            yield pa.record_batch([pa.array(signed(total[label[met]])), pa.array(ids[met])],
+                                  names=["cluster", "doc_id"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -239,6 +282,52 @@ def _search(percent: int):
     return search
 
 
+def joining_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> pa.RecordBatch:
+    """Links ``(lead, doc_id)`` that connect all of ``sets`` that links connect, fewer than there are sets."""
+    size = np.array([len(x) for x in sets])
+    at = np.concatenate([[0], np.cumsum(size)])
+    values, token = np.unique(np.concatenate(sets), return_inverse=True)
+    seen, label = np.zeros(len(values), bool), np.arange(len(sets))
+    leads, docs = [], []
+    for i in range(len(sets) - 1):
+        if (label[i + 1:] == label[i]).all():
+            continue
+        mine = token[at[i]:at[i + 1]]
+        seen[mine] = True
+        both = np.add.reduceat(seen[token[at[i + 1]:]], at[i + 1:-1] - at[i + 1], dtype=np.int64)
+        seen[mine] = False
+        linked = i + 1 + np.flatnonzero((100 + percent) * both >= percent * (size[i] + size[i + 1:]))
+        others, first = np.unique(label[linked], return_index=True)
+        new = others != label[i]
+        leads += [ids[i]] * int(new.sum())
+        docs += ids[linked[first[new]]].tolist()
+        label[np.isin(label, others)] = label[i]
+    return pa.record_batch([pa.array(leads, pa.int64()), pa.array(docs, pa.int64())], names=["lead", "doc_id"])
+
+
+def links_in_clusters(docs: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join the documents of each of ``clusters(cluster, doc_id)``, by their whole texts."""
+    asked = saved(clusters.distinct(), "clusters")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sets, now = [], [], None
+        for chunk in chunks(batches):
+            for cluster, doc, one in zip(chunk.ids("cluster"), chunk.ids(), shingle_sets(chunk, width)):
+                if cluster != now and sets:
+                    yield joining_links(np.array(ids), sets, percent)
+                    ids, sets = [], []
+                now = cluster
+                if len(one):
+                    ids.append(doc)
+                    sets.append(one)
+        if sets:
+            yield joining_links(np.array(ids), sets, percent)
+
+    return saved(asked.join(texts_of(docs, asked), "doc_id").select("cluster", "doc_id", "text")
+                 .repartition("cluster").sortWithinPartitions("cluster")
+                 .mapInArrow(compare, "lead long, doc_id long"), "links")
+
+
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text, ...)``.
 
@@ -299,8 +388,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
              .join(leaders.select("doc_id", "bits").dropDuplicates(["doc_id"]), "doc_id"))
     found = (cells.repartition("shingle", "low", "high")
              .sortWithinPartitions("shingle", "low", "high")
-             .mapInArrow(_search(percent), "lead long, doc_id long").distinct())
-    more = verified(docs, found, width, percent)
+             .mapInArrow(_search(percent), "cluster long, doc_id long"))
+    more = links_in_clusters(docs, found, width, percent)
     groups = connected_components(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         .unionByName(more.select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))))

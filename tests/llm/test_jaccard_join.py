@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import jaccard_join
@@ -80,6 +81,38 @@ def test_pages_of_a_shared_shingle_lose_no_pair(make_docs, prose, monkeypatch):
     assert got == brute_force(dict(enumerate(texts)), 4, 85)
 
 
+def test_near_copies_are_put_out_once_each_not_in_pairs():
+    r = np.random.default_rng(4)
+    base = r.integers(0, 2**63, 200).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[k % 25:], r.integers(0, 2**63, k % 25).astype(np.uint64)]))
+            for k in range(120)]
+    bits = []
+    for one in sets:
+        mask = np.zeros(512, bool)
+        mask[one & np.uint64(511)] = True
+        bits.append(np.packbits(mask).tobytes())
+    ids = np.arange(120)
+    rows = pa.record_batch([pa.array(x) for x in (ids * 0, ids, [len(x) for x in sets], ids, ids * 0, ids * 0, bits)],
+                           names=["shingle", "doc_id", "n_shingles", "component", "low", "high", "bits"])
+    found = pa.Table.from_batches(jaccard_join._search(85)(iter([rows])))
+    assert found.num_rows <= 120
+    least = {i: i for i in range(120)}
+    for a, b in zip(*(jaccard_join.joining_links(ids, sets, 85).column(c).to_pylist() for c in (0, 1))):
+        assert 100 * len(np.intersect1d(sets[a], sets[b])) >= 85 * len(np.union1d(sets[a], sets[b]))
+        assert least[a] != least[b]
+        old, new = least[a], least[b]
+        least = {i: new if x == old else x for i, x in least.items()}
+    apart = [(a, b) for a in range(120) for b in range(a) if least[a] != least[b]]
+    assert not [1 for a, b in apart
+                if 100 * len(np.intersect1d(sets[a], sets[b])) >= 85 * len(np.union1d(sets[a], sets[b]))]
+
+
+def test_only_asked_texts_are_moved(make_docs):
+    docs = make_docs([f"text {i}" for i in range(5000)])
+    kept = {r[0] for r in jaccard_join.texts_of(docs, docs.where("doc_id % 50 = 0")).select("doc_id").collect()}
+    assert set(range(0, 5000, 50)) <= kept and len(kept) < 200
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(make_docs):
     docs = make_docs(["a b c d e", "a b c d e", "x"])
     rows = jaccard_groups(docs.unionByName(docs)).collect()
