@@ -133,3 +133,15 @@ def test_quotes_wide_table_pivots_one_request(spark, bars):
     assert wide.columns == ["trade_date", "Close AAPL", "High AAPL", "Low AAPL", "Open AAPL",
                             "Volume AAPL"]
     assert [r["Close AAPL"] for r in wide.collect()] == [190.5]
+
+
+def test_only_days_that_requests_ask_for_are_collapsed(spark):
+    days = [f"2024-01-{d:02d}" for d in range(1, 31)]
+    landed = build.table(spark, "daily_bars", [build.bar(s, d, 1.0) for s in ("A", "B") for d in days] + [
+        build.bar("A", "2024-01-05", 2.0, landed="2026-02-01T00:00:00")])
+    asked = spark.sql("""select s symbol, to_date(a) start, to_date(b) end from values
+        ('A', '2024-01-04', '2024-01-06'), ('A', '2024-01-05', '2024-01-07'), ('A', '2024-01-20', '2024-01-10'),
+        ('B', null, '2024-01-03') t(s, a, b)""")
+    found = prices.current_in_ranges(landed, asked, ["symbol"])
+    assert sorted((r["symbol"], r["trade_date"].day, r["close"], r["n_landings"]) for r in found.collect()) == [
+        ("A", 4, 1.0, 1), ("A", 5, 2.0, 2), ("A", 6, 1.0, 1), ("A", 7, 1.0, 1)]
