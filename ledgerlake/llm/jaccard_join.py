@@ -8,7 +8,8 @@ Two documents link when ``100 * |A & B| >= percent * |A | B|`` over their shingl
    documents hold come last in the order, so a passage that a large part of the corpus repeats
    doesn't bring its documents together.
 3. Each representative is compared with the document it meets most often among those of a size
-   that allows a link; this joins large groups of near copies in linear work.
+   that allows a link; this joins large groups of near copies in linear work. Texts move only
+   for pairs whose token bitmaps allow a link too.
 4. Where a shingle still holds documents of different groups, signature trees search it. Of
    shingles that the same documents hold, such as those of a shared passage, one is enough. Leaves
    are documents, nodes hold the OR of their token bitmaps and their range of set sizes, and a
@@ -145,6 +146,31 @@ def texts_of(docs: DataFrame, asked: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where(named(place))
 
 
+def may_link(n: int, a: bytes, m: int, b: bytes, percent: int) -> bool:
+    """Whether two sets of ``n`` and ``m`` shingles with token bitmaps ``a`` and ``b`` can link.
+
+    Shared shingles have shared bits, and no more of them than the set with fewer has beyond one a bit."""
+    if len(a) < len(b):
+        n, a, m, b = m, b, n, a
+    x, y, width = int.from_bytes(a), int.from_bytes(b), 8 * len(b)
+    folded = 0
+    while x:
+        folded |= x & ((1 << width) - 1)
+        x >>= width
+    most = min(n, m, (folded & y).bit_count() + min(n - folded.bit_count(), m - y.bit_count()))
+    return (100 + percent) * most >= percent * (n + m)
+
+
+def possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(lead, doc_id)`` that may link by ``marks(doc_id, n_shingles, bits)``, one row a document."""
+    @F.pandas_udf("boolean")
+    def fit(n: pd.Series, a: pd.Series, m: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([may_link(*row, percent) for row in zip(n.tolist(), a, m.tolist(), b)], dtype=bool)
+
+    return (pairs.join(marks, "doc_id").join(marks.toDF("lead", "lead_size", "lead_bits"), "lead")
+            .where(fit("n_shingles", "bits", "lead_size", "lead_bits")).select("lead", "doc_id"))
+
+
 def verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs(lead, doc_id)`` whose whole texts link.
 
@@ -355,7 +381,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                .where(f"100 * least(n_shingles, lead_size) >= {percent} * greatest(n_shingles, lead_size)")
                .groupBy("doc_id")
                .agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("lead")))
-    links = verified(docs, closest, width, percent)
+    bitmaps = leaders.select("doc_id", "n_shingles", "bits").dropDuplicates(["doc_id"])
+    links = verified(docs, possible(closest, bitmaps, percent), width, percent)
     groups = connected_components(links.select(F.col("lead").alias("a"), F.col("doc_id").alias("b")))
 
     of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_in"))
@@ -385,7 +412,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
              .withColumn("other", F.explode(F.expr("sequence(0, pages - 1)")))
              .select("shingle", "doc_id", "n_shingles", "component",
                      F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"))
-             .join(leaders.select("doc_id", "bits").dropDuplicates(["doc_id"]), "doc_id"))
+             .join(bitmaps.select("doc_id", "bits"), "doc_id"))
     found = (cells.repartition("shingle", "low", "high")
              .sortWithinPartitions("shingle", "low", "high")
              .mapInArrow(_search(percent), "cluster long, doc_id long"))

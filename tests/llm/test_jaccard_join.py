@@ -113,6 +113,42 @@ def test_only_asked_texts_are_moved(make_docs):
     assert set(range(0, 5000, 50)) <= kept and len(kept) < 200
 
 
+def test_texts_are_compared_only_where_bitmaps_allow_a_link(make_docs, prose, monkeypatch):
+    compared = []
+
+    def noted(docs, pairs, *how):
+        compared.extend((r.lead, r.doc_id) for r in pairs.collect())
+        return verified(docs, pairs, *how)
+
+    verified = jaccard_join.verified
+    monkeypatch.setattr(jaccard_join, "verified", noted)
+    passage, base = prose(40, 1), prose(250, 2)
+    texts = [f"{passage} {prose(200, 10 + k)}" for k in range(6)] + [base, edited(base, 2, 3)]
+    got = {r[0]: (r[1], r[2]) for r in jaccard_groups(make_docs(texts), 4, 85).collect()}
+    assert got == brute_force(dict(enumerate(texts)), 4, 85)
+    assert compared == [(6, 7)]
+
+
+def test_bitmaps_rule_out_no_link():
+    r = np.random.default_rng(5)
+    ruled_out = 0
+    for n in (1, 3, 31, 33, 60, 64, 65, 300):
+        for cut in range(0, n, max(1, n // 20)):
+            a = np.unique(r.integers(0, 2**63, n))
+            b = np.unique(np.concatenate([a[cut:], r.integers(0, 2**63, cut // 2)]))
+            bits = []
+            for one in (a, b):
+                mask = np.zeros(max(64, 1 << (2 * len(one) - 1).bit_length()), bool)
+                mask[one & (len(mask) - 1)] = True
+                bits.append(np.packbits(mask).tobytes())
+            linked = 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b))
+            fit = jaccard_join.may_link(len(a), bits[0], len(b), bits[1], 85)
+            assert fit == jaccard_join.may_link(len(b), bits[1], len(a), bits[0], 85)
+            assert fit or not linked
+            ruled_out += not fit
+    assert ruled_out
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(make_docs):
     docs = make_docs(["a b c d e", "a b c d e", "x"])
     rows = jaccard_groups(docs.unionByName(docs)).collect()
