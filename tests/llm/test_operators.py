@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlake.llm import packing, personal_data, queries, repeats
+from ledgerlake.llm import language_model, packing, personal_data, queries, repeats
 from ledgerlake.llm.byte_text import chunks, word_hashes
 from ledgerlake.llm.decontamination import benchmark_matches, without_benchmark
 from ledgerlake.llm.language_model import backoff_scores
@@ -79,6 +79,30 @@ def test_registered_scores_count_every_trigram(spark, make_docs, prose, scratch)
             assert got[i] == (len(x), pytest.approx(want))
 
 
+def test_scores_of_common_words_read_each_text_once_per_length(spark, monkeypatch, prose):
+    monkeypatch.setattr(language_model, "_BUCKET_BYTES", 500)
+    texts = [*ODD, "so it is " * 150, "so it", *(f"so it is {prose(60, k % 9, words=20)} so" for k in range(240))]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs = docs.repartition(3).mapInArrow(counted, docs.schema)
+    got = {x["doc_id"]: x["log_score"] for x in backoff_scores(docs, 3, 1).collect()}
+    assert read.value <= (1 + 3) * len(texts)  # once for the size, then once per length
+    words = [(t or "").encode().lower().split() for t in texts]
+    count = Counter(tuple(x[a:a + n]) for x in words for n in (1, 2, 3) for a in range(len(x) - n + 1))
+    count[()] = sum(map(len, words))
+    want = Counter()
+    for i, x in enumerate(words):
+        ends = [tuple(x[max(0, k - 2):k + 1]) for k in range(len(x))]
+        want[i // 2] += sum(math.log(count[g] / count[g[:-1]]) for g in ends)
+    assert got == pytest.approx(dict(want))
+
+
 def test_repeated_passages(make_docs, prose):
     shared, r = prose(40, 1), random.Random(4)
     texts = ODD + [f"{prose(r.randrange(30), 10 + k)} {shared[r.randrange(40):]} é {prose(20, 50 + k)}"
